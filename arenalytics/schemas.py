@@ -50,3 +50,12 @@ CLAN_FIELDS: list[tuple[str, T.DataType]] = [
 ]
 CLAN_COLUMNS = [n for n, _ in CLAN_FIELDS]
 CLAN_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in CLAN_FIELDS])
+
+MART_SCHEMA = T.StructType(
+    [T.StructField(n, t, True) for n, t in [
+        ("event_date", T.DateType()), ("country", T.StringType()), ("platform", T.StringType()),
+        ("dau", T.LongType()), ("total_iap_revenue", T.DoubleType()), ("total_ad_revenue", T.DoubleType()),
+        ("arpdau", T.DoubleType()), ("matches_started", T.LongType()), ("match_per_dau", T.DoubleType()),
+        ("win_ratio", T.DoubleType()), ("defeat_ratio", T.DoubleType()), ("server_error_per_dau", T.DoubleType()),
+    ]]
+)

@@ -43,7 +43,7 @@ def write_table(
     Returning the re-read table cuts the lineage: later steps read what was
     written, never a recomputation (which would redraw random ids and times).
     """
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -69,5 +69,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
-    """True when a committed Parquet table exists at ``path``."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+    """True when a finished Parquet table exists at ``path``.
+
+    A finished write leaves ``_SUCCESS``; where the cluster turns that marker
+    off, a folder holding files and no ``_temporary`` folder counts as finished.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return False
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")):
+        return True
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return bool(names) and "_temporary" not in names
