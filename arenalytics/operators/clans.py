@@ -91,11 +91,23 @@ def parse_bodies(requests: DataFrame, body: str = "body") -> DataFrame:
     previous = conf.get(_DUP_KEYS, "false")
     conf.set(_DUP_KEYS, "true")
     try:
-        return requests.withColumn("_doc", F.try_parse_json(F.col(body)))
+        doc = F.try_parse_json(F.col(body))
+        return requests.withColumn("_doc", F.when(single_json_value(F.col(body)), doc))
     finally:
         conf.set(_DUP_KEYS, previous)
 
 
+def single_json_value(text: Column) -> Column:
+    """True when ``text`` holds exactly one JSON value and nothing after it.
+
+    Spark's JSON parsers stop after the first value and ignore what follows
+    (``{"a": 1} x``). Wrapped as ``[text,0]``, such text either fails to parse
+    or yields an array whose length is not 2.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
+
+
 def _absent(field_type: Column) -> Column:
     """A key that is missing or JSON null."""
     return field_type.isNull() | (field_type == F.lit("VOID"))

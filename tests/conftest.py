@@ -6,9 +6,12 @@ from arenalytics.session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     s = local_session("*", shuffle_partitions=8, app="arenalytics-tests")
     s.sparkContext.setLogLevel("ERROR")
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    s.conf.set("arenalytics.workspace", str(tmp_path_factory.mktemp("workspace")))
     yield s
 
 
