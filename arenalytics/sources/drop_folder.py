@@ -64,14 +64,18 @@ def read_drop_folder(spark: SparkSession, folder: str, root: str = DROP_ROOT,
     )
     if not paths:
         raise FileNotFoundError(f"no *{suffix} file in {folder}")
-    lines = (
-        spark.read.text(paths)
-        .select(
-            F.col("_metadata.file_name").alias("_name"),
-            F.monotonically_increasing_id().alias("_pos"),
-            F.col("value").alias("line"),
-        )
-    )
+    named = spark.read.text(paths).select(F.col("_metadata.file_name").alias("_name"), F.col("value").alias("line"))
+    return number_lines(named, root)
+
+
+def number_lines(named: DataFrame, root: str = DROP_ROOT) -> DataFrame:
+    """(file_path, line_no, line) from rows (_name, line) read in file order.
+
+    A gzip file is read by one task from start to end, so the position of a
+    line in its task (``monotonically_increasing_id`` counts up within a task)
+    minus the position of the file's first line gives its line number.
+    """
+    lines = named.select("_name", F.monotonically_increasing_id().alias("_pos"), "line")
     first = lines.groupBy("_name").agg(F.min("_pos").alias("_first"))
     return lines.join(first, "_name").select(
         F.concat(F.lit(root.rstrip("/") + "/"), F.col("_name")).alias("file_path"),
