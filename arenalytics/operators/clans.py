@@ -117,41 +117,87 @@ def _field_type(doc: Column, key: str) -> Column:
     return F.schema_of_variant(F.variant_get(doc, f"$.{key}", "variant"))
 
 
+def clans_from_json(requests: DataFrame, body: str = "body") -> DataFrame:
+    """Decode create-request bodies.
+
+    Adds ``body_ok`` (the body is one JSON object), ``name`` and ``region`` (the
+    string values, NULL when absent or not strings) and ``name_type`` and
+    ``region_type`` (the JSON type of each field: NULL when absent, ``VOID``
+    for JSON null, ``STRING``, ``BIGINT``, ``OBJECT<...>`` ...).
+    """
+    doc = F.col("_doc")
+    parsed = parse_bodies(requests, body)
+    return parsed.withColumns({
+        "body_ok": doc.isNotNull() & F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)),
+        "name": F.try_variant_get(doc, "$.name", "string"),
+        "name_type": _field_type(doc, "name"),
+        "region": F.try_variant_get(doc, "$.region", "string"),
+        "region_type": _field_type(doc, "region"),
+    }).drop("_doc")
+
+
+def name_reason(name: Column, name_type: Column | None = None) -> Column:
+    """Why a clan name is rejected (NULL when it is valid): required, a string,
+    1..255 characters before stripping, not only white space."""
+    reason = F.when(name.isNull() if name_type is None else _absent(name_type), "name_missing")
+    if name_type is not None:
+        reason = reason.when(name_type != "STRING", "name_not_string")
+    return (
+        reason.when(F.length(name) == 0, "name_too_short")
+        .when(F.length(name) > NAME_MAX, "name_too_long")
+        .when(strip(name) == "", "name_blank")
+    )
+
+
+def region_reason(region: Column, region_type: Column | None = None) -> Column:
+    """Why a region is rejected (NULL when it is valid): required, a string,
+    2..10 characters before stripping."""
+    reason = F.when(region.isNull() if region_type is None else _absent(region_type), "region_missing")
+    if region_type is not None:
+        reason = reason.when(region_type != "STRING", "region_not_string")
+    return (
+        reason.when(F.length(region) < REGION_MIN, "region_too_short")
+        .when(F.length(region) > REGION_MAX, "region_too_long")
+    )
+
+
+def validate_clan_name(requests: DataFrame, col: str = "name") -> DataFrame:
+    """Add ``name_reason`` and replace ``col`` by its stored (stripped) form when valid."""
+    reason = name_reason(F.col(col))
+    return requests.withColumn("name_reason", reason).withColumn(
+        col, F.when(F.col("name_reason").isNull(), strip(col)))
+
+
+def validate_clan_region(requests: DataFrame, col: str = "region") -> DataFrame:
+    """Add ``region_reason`` and replace ``col`` by its stored form (stripped,
+    upper-cased, possibly empty) when valid."""
+    reason = region_reason(F.col(col))
+    return requests.withColumn("region_reason", reason).withColumn(
+        col, F.when(F.col("region_reason").isNull(), F.upper(strip(col))))
+
+
 def validate_clan_requests(requests: DataFrame) -> DataFrame:
     """Verdict per distinct request_id: valid, reason, and the name and region as stored.
 
     Checks, first failure wins: the body is a JSON object; name present, a
     string, 1..255 characters, not only white space; region present, a string,
     2..10 characters. Lengths count characters before stripping. The stored
-    name is stripped; the stored region is stripped and upper-cased.
+    name is stripped; the stored region is stripped and upper-cased. A
+    repeated request_id (a logged copy) counts once.
     """
-    once = requests.dropDuplicates(["request_id"])
-    doc = F.col("_doc")
-    parsed = parse_bodies(once)
-    kind = F.schema_of_variant(doc)
-    name_t, region_t = _field_type(doc, "name"), _field_type(doc, "region")
-    name = F.try_variant_get(doc, "$.name", "string")
-    region = F.try_variant_get(doc, "$.region", "string")
-    reason = (
-        F.when(doc.isNull() | ~F.coalesce(kind.startswith("OBJECT"), F.lit(False)), "malformed_body")
-        .when(_absent(name_t), "name_missing")
-        .when(name_t != "STRING", "name_not_string")
-        .when(F.length(name) == 0, "name_too_short")
-        .when(F.length(name) > NAME_MAX, "name_too_long")
-        .when(strip(name) == "", "name_blank")
-        .when(_absent(region_t), "region_missing")
-        .when(region_t != "STRING", "region_not_string")
-        .when(F.length(region) < REGION_MIN, "region_too_short")
-        .when(F.length(region) > REGION_MAX, "region_too_long")
+    decoded = clans_from_json(requests.dropDuplicates(["request_id"]))
+    c = F.col
+    reason = F.when(~c("body_ok"), "malformed_body").otherwise(
+        F.coalesce(name_reason(c("name"), c("name_type")), region_reason(c("region"), c("region_type")))
     )
-    checked = parsed.select("request_id", reason.alias("reason"), name.alias("_name"), region.alias("_region"))
-    valid = F.col("reason").isNull()
+    checked = decoded.select("request_id", reason.alias("reason"), "name", "region")
+    valid = c("reason").isNull()
     return checked.select(
         "request_id",
         valid.alias("valid"),
         "reason",
-        F.when(valid, strip("_name")).alias("name"),
-        F.when(valid, F.upper(strip("_region"))).alias("region"),
+        F.when(valid, strip("name")).alias("name"),
+        F.when(valid, F.upper(strip("region"))).alias("region"),
     )
 
 

@@ -51,7 +51,7 @@ def revenue_total(iap: Column, ad: Column) -> Column:
     return iap + ad
 
 
-def arpdau(iap: Column, ad: Column, dau: Column) -> Column:
+def arpdau_expr(iap: Column, ad: Column, dau: Column) -> Column:
     """(IAP + ad revenue) / DAU at six places."""
     return ratio(revenue_total(iap, ad), count_decimal(dau), 6)
 
@@ -74,7 +74,7 @@ def kpis_from_sums(sums: DataFrame, dims: Sequence[str]) -> DataFrame:
         c("dau"),
         c("iap_sum").cast("double").alias("total_iap_revenue"),
         c("ad_sum").cast("double").alias("total_ad_revenue"),
-        arpdau(c("iap_sum"), c("ad_sum"), c("dau")).alias("arpdau"),
+        arpdau_expr(c("iap_sum"), c("ad_sum"), c("dau")).alias("arpdau"),
         c("matches_started"),
         per_user(c("matches_started"), c("dau")).alias("match_per_dau"),
         per_match(c("victories"), c("matches_ended")).alias("win_ratio"),
@@ -141,3 +141,33 @@ def activity_totals(stg: DataFrame, dims: Sequence[str] = tuple(MART_DIMS)) -> D
         F.sum("defeat_count").alias("total_defeats"),
         F.sum("server_connection_error").alias("total_server_errors"),
     )
+
+
+def _kpi_column(stg: DataFrame, dims: Sequence[str], name: str) -> DataFrame:
+    dims = list(dims)
+    return daily_kpis(stg, dims).select(*dims, name)
+
+
+def arpdau(stg: DataFrame, dims: Sequence[str] = tuple(MART_DIMS)) -> DataFrame:
+    """(IAP + ad revenue) / DAU per ``dims`` at six places."""
+    return _kpi_column(stg, dims, "arpdau")
+
+
+def match_per_dau(stg: DataFrame, dims: Sequence[str] = tuple(MART_DIMS)) -> DataFrame:
+    """Matches started per daily active user at four places."""
+    return _kpi_column(stg, dims, "match_per_dau")
+
+
+def win_ratio(stg: DataFrame, dims: Sequence[str] = tuple(MART_DIMS)) -> DataFrame:
+    """Victories per ended match at four places."""
+    return _kpi_column(stg, dims, "win_ratio")
+
+
+def defeat_ratio(stg: DataFrame, dims: Sequence[str] = tuple(MART_DIMS)) -> DataFrame:
+    """Defeats per ended match at four places (not one minus the win ratio)."""
+    return _kpi_column(stg, dims, "defeat_ratio")
+
+
+def server_error_per_dau(stg: DataFrame, dims: Sequence[str] = tuple(MART_DIMS)) -> DataFrame:
+    """Server connection errors per daily active user at four places."""
+    return _kpi_column(stg, dims, "server_error_per_dau")

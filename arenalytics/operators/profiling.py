@@ -92,6 +92,17 @@ def duplicate_counts(df: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS)) ->
     )
 
 
+def duplicate_key_count(df: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS)) -> DataFrame:
+    """Rows beyond the first per key, NULL keys comparing equal (one row)."""
+    return _extra_rows(nan_as_null(df), keys).withColumnRenamed("extra", "key_duplicates")
+
+
+def duplicate_row_count(df: DataFrame) -> DataFrame:
+    """Rows beyond the first per whole row (one row)."""
+    df = nan_as_null(df)
+    return _extra_rows(df, df.columns).withColumnRenamed("extra", "row_duplicates")
+
+
 def anomaly_flags(df: DataFrame) -> dict[str, Column]:
     """Row-level rule checks on match counters; a NULL side is not a violation."""
     c = F.col
@@ -108,6 +119,21 @@ def match_anomaly_counts(df: DataFrame) -> DataFrame:
     return df.agg(*[_count_if(v).alias(k) for k, v in flags.items()])
 
 
+def victories_over_ended(df: DataFrame) -> DataFrame:
+    """Rows with more victories than matches ended."""
+    return df.agg(_count_if(anomaly_flags(df)["victories_over_ended"]).alias("victories_over_ended"))
+
+
+def defeats_over_ended(df: DataFrame) -> DataFrame:
+    """Rows with more defeats than matches ended."""
+    return df.agg(_count_if(anomaly_flags(df)["defeats_over_ended"]).alias("defeats_over_ended"))
+
+
+def ended_over_started(df: DataFrame) -> DataFrame:
+    """Rows with more matches ended than started."""
+    return df.agg(_count_if(anomaly_flags(df)["ended_over_started"]).alias("ended_over_started"))
+
+
 def negative_flags(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, Column]:
     cols = list(cols) if cols is not None else _numeric_columns(df)
     return {c: F.coalesce(F.col(c) < 0, F.lit(False)) for c in cols}

@@ -37,6 +37,14 @@ def cast_dates(df: DataFrame, cols: Sequence[str] = ("event_date", "install_date
     return df.withColumns({c: F.col(c).cast("date") for c in cols if c in df.columns})
 
 
+def parse_dates(df: DataFrame, cols: Sequence[str] = ("event_date", "install_date"),
+                fmt: str | None = None) -> DataFrame:
+    """Text to DATE, dropping any time part. ISO text unless ``fmt`` is given;
+    text that does not parse fails the job (ANSI mode)."""
+    conv = (lambda c: F.to_date(F.col(c), fmt)) if fmt else (lambda c: F.col(c).cast("date"))
+    return df.withColumns({c: conv(c) for c in cols if c in df.columns})
+
+
 def conform_activity(df: DataFrame) -> DataFrame:
     """Project to the 14 activity columns with their canonical types.
 
@@ -83,6 +91,11 @@ def clean_columns(raw: DataFrame) -> DataFrame:
     )
 
 
+def stage_user_daily(raw: DataFrame) -> DataFrame:
+    """Alias of ``stage_player_days``."""
+    return stage_player_days(raw)
+
+
 def stage_player_days(raw: DataFrame) -> DataFrame:
     """Clean and de-duplicate raw player-day rows: one row per (user_id, event_date).
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalytics.operators import checks, loading, metrics, profiling, staging
+from arenalytics.operators import loading, metrics, profiling, staging
+from arenalytics.plans import pipeline
 from arenalytics.schemas import ACTIVITY_COLUMNS
 from arenalytics.session import input_tag, workspace
 from arenalytics.sources import drop_folder
@@ -89,12 +90,8 @@ def refresh_mart_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the drop files, publish the staging view, rebuild the mart, then run
     the nine checks over the stored tables. A failed check keeps the tables."""
-    root = _work(spark, data_dir, "daily_build")
-    raw = _load(spark, data_dir, f"{root}/raw_player_days")
-    staged = staging.staged_view(spark, raw.select(*ACTIVITY_COLUMNS), "stg_player_days")
-    loading.build_mart(staged, f"{root}/daily_metrics")
-    mart = loading.read_mart(spark, f"{root}/daily_metrics")
-    return checks.run_checks(raw, mart)
+    records = parsed_exports(spark, data_dir, keep_extra=True)
+    return pipeline.daily_build(records, _work(spark, data_dir, "daily_build"))
 
 
 def full_rebuild_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,3 +210,17 @@ def parse_records(
 
     typed = [_typed(cell(n), t).alias(n) for n, t in ACTIVITY_FIELDS]
     return joined.select(*typed, *[cell(n).alias(n) for n in extra])
+
+
+def read_csv_gz(
+    spark: SparkSession,
+    folder: str,
+    null_tokens: Sequence[str] = tuple(NULL_TOKENS),
+    keep_extra: bool = True,
+) -> DataFrame:
+    """Typed activity records of the ``*csv.gz`` files directly in ``folder``.
+
+    Columns align by header name; see ``parse_records`` for cell rules. Raises
+    ``FileNotFoundError`` when no file qualifies.
+    """
+    return parse_records(read_drop_folder(spark, folder), null_tokens=null_tokens, keep_extra=keep_extra)

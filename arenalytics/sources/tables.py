@@ -84,3 +84,18 @@ def has_table(spark: SparkSession, path: str) -> bool:
         return True
     names = [st.getPath().getName() for st in fs.listStatus(p)]
     return bool(names) and "_temporary" not in names
+
+
+def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
+    """UNION ALL by column name; a column missing from an input is NULL there."""
+    out = None
+    for df in dfs:
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("union_by_name needs at least one DataFrame")
+    return out
+
+
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Rebuild the table at ``path`` in full from ``df`` and return the stored table."""
+    return write_table(df, path)

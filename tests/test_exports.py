@@ -163,3 +163,16 @@ def test_load_raw_replaces_and_counts(spark, tmp_path):
     assert loading.load_raw(raw, path) == 7
     assert metrics.daily_metrics(staging.stage_player_days(loading.read_staged(spark, path))).agg(
         F.sum("dau")).collect()[0][0] == 7
+
+
+def test_run_pipeline_on_real_files(spark, tmp_path):
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    _write_gz(folder / "a.csv.gz", HEADER + "\n" + _row("u1", "2024-02-15") + "\n" + _row("u1", "2024-02-15") + "\n")
+    _write_gz(folder / "b.csv.gz", HEADER + "\n" + _row("u2", "2024-02-15", "US") + "\n")
+    from arenalytics.plans import pipeline
+    report = {(r.relation, r.check_name, r.column_name): r.failures
+              for r in pipeline.run_pipeline(spark, str(folder), str(tmp_path / "out")).collect()}
+    assert len(report) == 9 and all(v == 0 for v in report.values())
+    mart = loading.read_mart(spark, str(tmp_path / "out" / "daily_metrics")).collect()
+    assert sorted((r.country, r.dau) for r in mart) == [("TR", 1), ("US", 1)]
