@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalytics.operators import metrics, staging
+from arenalytics.operators import loading, metrics, staging
+from arenalytics.session import input_tag, workspace
 from arenalytics.sources.tables import read_table
 
 
@@ -26,8 +27,13 @@ def stage_player_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily KPI mart per (event_date, country, platform)."""
-    return mart(spark, data_dir)
+    """Rebuild the daily KPI mart table in full and return it, ascending by key.
+
+    The table is written under the work folder, partitioned by activity day.
+    """
+    path = workspace(spark, input_tag(data_dir), "mart", "daily_metrics")
+    loading.build_mart(staged_player_days(spark, data_dir), path)
+    return loading.read_mart(spark, path).orderBy("event_date", "country", "platform")
 
 
 def additive_daily_base(spark: SparkSession, data_dir: str) -> DataFrame:
