@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from arenalytics.functions.numeric import count_decimal, money_sum, ratio
 from arenalytics.functions.text import is_blank
-from arenalytics.schemas import KEY_COLUMNS, NUMERIC_COLUMNS, REVENUE_COLUMNS
+from arenalytics.schemas import KEY_COLUMNS, REVENUE_COLUMNS
 
 REPORT_SCHEMA = "section string, metric string, item string, count bigint, amount double, flagged boolean"
 
