@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from arenalytics.functions.clan_ids import canonical_clan_id
 from arenalytics.functions.patterns import (
-    MIN_TERM_LENGTH, anchor_gram, like_pattern, literal_runs, name_grams,
+    MIN_TERM_LENGTH, anchor_gram, like_pattern, literal_runs, name_grams, plain_needle,
 )
 from arenalytics.functions.ranking import global_positions, ranks_within
 from arenalytics.functions.text import strip
@@ -337,8 +337,11 @@ def search_clans(terms: DataFrame, clans: DataFrame, mode: str = "like",
     ok = terms.filter(F.length(term) >= MIN_TERM_LENGTH)
     if mode == "like":
         keyed = ok.select("request_id", like_pattern(term).alias("_pattern"),
+                          plain_needle(term).alias("_needle"),
                           anchor_gram(literal_runs(term)).alias("_gram"))
-        matches = F.like(F.lower(F.col("name")), F.col("_pattern"), F.lit("\\"))
+        lname = F.lower(F.col("name"))
+        matches = F.when(F.col("_needle").isNotNull(), lname.contains(F.col("_needle"))).otherwise(
+            F.like(lname, F.col("_pattern"), F.lit("\\")))
     elif mode == "literal":
         keyed = ok.select("request_id", F.lower(term).alias("_pattern"),
                           F.substr(F.lower(term), F.lit(1), F.lit(3)).alias("_gram"))
