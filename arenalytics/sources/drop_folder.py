@@ -53,17 +53,7 @@ def read_drop_folder(spark: SparkSession, folder: str, root: str = DROP_ROOT,
     ``file_path`` is ``root/<name>``. Raises ``FileNotFoundError`` when no file
     qualifies.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = base.getFileSystem(conf)
-    paths = sorted(
-        st.getPath().toString()
-        for st in fs.listStatus(base)
-        if st.isFile() and st.getPath().getName().endswith(suffix)
-    )
-    if not paths:
-        raise FileNotFoundError(f"no *{suffix} file in {folder}")
+    paths = list_folder_files(spark, folder, suffix)
     named = spark.read.text(paths).select(F.col("_metadata.file_name").alias("_name"), F.col("value").alias("line"))
     return number_lines(named, root)
 
@@ -224,3 +214,22 @@ def read_csv_gz(
     ``FileNotFoundError`` when no file qualifies.
     """
     return parse_records(read_drop_folder(spark, folder), null_tokens=null_tokens, keep_extra=keep_extra)
+
+
+def list_folder_files(spark: SparkSession, folder: str, suffix: str = FILE_SUFFIX) -> list[str]:
+    """Sorted paths of the files directly in ``folder`` whose names end with ``suffix``.
+
+    Raises ``FileNotFoundError`` when there are none.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(conf)
+    paths = sorted(
+        st.getPath().toString()
+        for st in fs.listStatus(base)
+        if st.isFile() and st.getPath().getName().endswith(suffix)
+    )
+    if not paths:
+        raise FileNotFoundError(f"no *{suffix} file in {folder}")
+    return paths
