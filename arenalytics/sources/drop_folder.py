@@ -151,17 +151,27 @@ def null_if_token(c: Column, tokens: Sequence[str] = tuple(NULL_TOKENS)) -> Colu
     return F.when(~(c.isin(list(tokens)) | (c == F.lit(""))), c)
 
 
+def _fail(kind: str, c: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"unparsable {kind} in an activity file: "), c))
+
+
 def _typed(c: Column, dtype) -> Column:
+    """Cast cell text to the column's type; text that does not fit fails the job
+    (whatever the session's ANSI setting)."""
     name = dtype.simpleString()
-    if name == "date":
-        return c.cast("date")
+    if name == "string":
+        return c
     if name == "bigint":
-        dec = c.cast("decimal(38,9)")
-        whole = dec.cast("decimal(38,0)")
-        return F.when(c.isNull(), F.lit(None).cast("bigint")).when(dec == whole, whole.cast("bigint")).otherwise(
-            F.raise_error(F.concat(F.lit("count is not an integer: "), c))
+        # Precision 28 keeps the comparison below exact (no widening past 38 digits).
+        dec = c.try_cast("decimal(28,9)")
+        whole = dec.cast("decimal(28,0)")
+        return (
+            F.when(c.isNull(), F.lit(None).cast("bigint"))
+            .when(dec == whole, whole.cast("bigint"))
+            .otherwise(_fail("count", c))
         )
-    return c.cast(name)
+    value = c.try_cast(name)
+    return F.when(c.isNull() | value.isNotNull(), value).otherwise(_fail(name, c))
 
 
 def parse_records(

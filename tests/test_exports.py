@@ -176,3 +176,28 @@ def test_run_pipeline_on_real_files(spark, tmp_path):
     assert len(report) == 9 and all(v == 0 for v in report.values())
     mart = loading.read_mart(spark, str(tmp_path / "out" / "daily_metrics")).collect()
     assert sorted((r.country, r.dau) for r in mart) == [("TR", 1), ("US", 1)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("cells,ok", [
+    ("u1,2024-02-15T10:00:00,3.0,1.5", True),
+    ("u1,2024-02-15,2.5,1", False),
+    ("u1,2024-02-15,x,1", False),
+    ("u1,15/02/2024,1,1", False),
+    ("u1,2024-02-15,1,abc", False),
+])
+def test_cell_types_fail_loudly(spark, ansi, cells, ok):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        header = "user_id,event_date,total_session_count,iap_revenue"
+        lines = spark.createDataFrame([("landing/a.csv.gz", 1, header), ("landing/a.csv.gz", 2, cells)],
+                                      "file_path string, line_no bigint, line string")
+        if ok:
+            r = drop_folder.parse_records(lines).collect()[0]
+            assert (r.event_date, r.total_session_count, r.iap_revenue) == (dt.date(2024, 2, 15), 3, 1.5)
+        else:
+            with pytest.raises(Exception):
+                drop_folder.parse_records(lines).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
