@@ -43,4 +43,5 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 
 def input_tag(path: str) -> str:
     """A short stable tag for an input folder, so that outputs of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    key = path.rstrip("/") if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(key.encode()).hexdigest()[:12]
