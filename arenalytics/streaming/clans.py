@@ -45,9 +45,18 @@ def id_bucket(buckets: int) -> F.Column:
     return F.coalesce(F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)), F.lit(-1)).cast("int")
 
 
+def _bucket_count(spark: SparkSession, layout_path: str, wanted: int | None) -> int:
+    """The bucket count stored with the state, written on the first run."""
+    if has_table(spark, layout_path):
+        return int(spark.read.parquet(layout_path).first()["buckets"])
+    n = wanted or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.createDataFrame([(n,)], "buckets int").write.mode("overwrite").parquet(layout_path)
+    return n
+
+
 def start_clan_ops_replay(
     spark: SparkSession, source: str, registry_path: str, state_root: str, checkpoint: str,
-    buckets: int = 64, glob: str = "*.parquet", max_files: int | None = None, once: bool = True,
+    buckets: int | None = None, glob: str = "*.parquet", max_files: int | None = None, once: bool = True,
 ) -> StreamingQuery:
     """Answer get and delete calls in call order as they stream in.
 
@@ -57,8 +66,11 @@ def start_clan_ops_replay(
     touched, from the log and the starting registry, and rewrites those buckets
     of the answers and of the registry state. Calls arriving out of order are
     therefore answered as if they had come in (requested_at, request_id) order.
+    ``buckets`` defaults to the session's shuffle partition count and is fixed
+    by the first run (it is part of the stored layout).
     """
     s = state_root.rstrip("/")
+    buckets = _bucket_count(spark, f"{s}/layout", buckets)
     start, log_path, answers_path, state_path = f"{s}/start", f"{s}/calls", f"{s}/answers", f"{s}/registry"
     if not has_table(spark, start):
         reg = clans.read_clans(spark, registry_path).withColumn("id_bucket", id_bucket(buckets))
