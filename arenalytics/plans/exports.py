@@ -15,7 +15,7 @@ from arenalytics.plans import pipeline
 from arenalytics.schemas import ACTIVITY_COLUMNS
 from arenalytics.session import input_tag, workspace
 from arenalytics.sources import drop_folder
-from arenalytics.sources.tables import has_table, read_table
+from arenalytics.sources.tables import has_table, materialize, read_table
 
 
 def drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,14 @@ def ingest_activity_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw quality report over the parsed drop-file records; changes no data."""
-    return profiling.quality_report(profiling.nan_as_null(parsed_exports(spark, data_dir)))
+    """The raw quality report over the parsed drop-file records; changes no data.
+
+    The records are parsed once and stored as Parquet in the checkpoint folder,
+    so the report's several aggregate passes read columns instead of parsing
+    the CSV text again each time.
+    """
+    records = materialize(parsed_exports(spark, data_dir))
+    return profiling.quality_report(profiling.nan_as_null(records))
 
 
 def _base_tables(spark: SparkSession, data_dir: str, job: str, with_mart: bool) -> tuple[str, str]:
