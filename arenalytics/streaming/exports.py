@@ -14,6 +14,15 @@ from arenalytics.streaming.sources import text_stream
 BATCH_COLUMN = "ingest_batch"
 
 
+def _ensure_folder(spark: SparkSession, folder: str) -> None:
+    """Create the drop folder if it does not exist yet, so the stream can wait for files."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def start_export_ingest(
     spark: SparkSession, folder: str, raw_path: str, checkpoint: str,
     root: str = drop_folder.DROP_ROOT, suffix: str = drop_folder.FILE_SUFFIX,
@@ -28,6 +37,7 @@ def start_export_ingest(
     rewrites the same partition, so no row is added twice. An unparsable date
     fails the batch and stops the stream. With no file yet, nothing happens.
     """
+    _ensure_folder(spark, folder)
     named = text_stream(spark, folder, "*" + suffix, max_files).select(
         F.col("_metadata.file_name").alias("_name"), F.col("value").alias("line")
     )

@@ -134,3 +134,19 @@ def test_stream_intake_creates_each_request_once(spark, tmp_path):
     assert sorted((r.request_id, r.status) for r in receipts) == [(1, "created"), (2, "rejected")]
     assert clans.read_clans(spark, reg).count() == 1
     assert spark.read.parquet(log).filter(F.col("status") == "created").count() == 1
+
+
+def test_export_stream_waits_for_files(spark, tmp_path):
+    from arenalytics.streaming import exports as export_streams
+
+    folder, raw = str(tmp_path / "landing"), str(tmp_path / "raw")
+    run_until_caught_up(export_streams.start_export_ingest(spark, folder, raw, str(tmp_path / "ck")))
+    assert os.path.isdir(folder) and not os.path.exists(raw)
+    import gzip
+    header = ",".join(ACTIVITY_SCHEMA.fieldNames())
+    with gzip.open(f"{folder}/a.csv.gz", "wt") as f:
+        f.write(header + "\nu1,2024-02-01,,IOS,TR,1,5.0,1,1,1,0,0,0.0,0.1\n")
+    run_until_caught_up(export_streams.start_export_ingest(spark, folder, raw, str(tmp_path / "ck")))
+    run_until_caught_up(export_streams.start_export_ingest(spark, folder, raw, str(tmp_path / "ck")))
+    rows = export_streams.read_ingested(spark, raw).collect()
+    assert [(r.user_id, r.country) for r in rows] == [("u1", "TR")]
