@@ -73,7 +73,7 @@ def _base_tables(spark: SparkSession, data_dir: str, job: str, with_mart: bool)
     if not has_table(spark, staged_path):
         loading.build_staged(read_table(spark, data_dir, "player_days"), staged_path)
     if with_mart and not has_table(spark, mart_path):
-        loading.build_mart(loading.read_staged(spark, staged_path), mart_path)
+        loading.build_mart_with_base(spark, staged_path, mart_path)
     return staged_path, mart_path
 
 
@@ -89,8 +89,8 @@ def refresh_mart_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the mart after the drop files land, rewriting only the touched days."""
     staged_path, mart_path = _base_tables(spark, data_dir, "refresh", with_mart=True)
     new = _load(spark, data_dir, _work(spark, data_dir, "refresh") + "/raw_exports")
-    days = loading.merge_into_staged(new, staged_path)
-    return loading.refresh_mart(staged_path, mart_path, days, spark).orderBy("event_date", "country", "platform")
+    pairs = loading.merge_into_staged(new, staged_path)
+    return loading.refresh_mart(staged_path, mart_path, pairs, spark).orderBy("event_date", "country", "platform")
 
 
 def run_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arenalytics.functions.numeric import nan_to_null
 from arenalytics.operators import loading
-from arenalytics.schemas import ACTIVITY_SCHEMA, DOUBLE_COLUMNS, MART_SCHEMA, NUMERIC_COLUMNS
+from arenalytics.schemas import ACTIVITY_SCHEMA, DOUBLE_COLUMNS, NUMERIC_COLUMNS
 from arenalytics.sources.tables import has_table, overwrite_partitions
 from arenalytics.streaming.sources import parquet_stream
 
@@ -17,30 +17,31 @@ def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
 
 
-def _ensure_empty(spark: SparkSession, path: str, schema) -> None:
-    if not has_table(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("event_date").parquet(path)
-
-
 def start_daily_mart(
     spark: SparkSession, source: str, staged_path: str, mart_path: str, checkpoint: str,
     glob: str = "*.parquet", max_files: int | None = None, once: bool = True,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep the staged table and the daily KPI mart up to date from a stream of
     raw player-day files.
 
-    Each micro-batch is merged into the staged table (best row per key, date
-    partitions it touches only) and the mart cells of those days are rebuilt.
+    ``buckets`` sets the player buckets per day of a staged table the stream
+    starts; an existing table keeps its own.
+
+    Each micro-batch is merged into the staged table (best row per key; only
+    the (day, player bucket) folders it touches are rewritten) and the mart
+    cells of those days are re-added from the mart's additive base.
     A later row that wins the staging rule replaces the earlier row's
     contribution; rows may arrive any number of days late. Merges are
     idempotent, so a batch replayed after a stop leaves the same tables.
     """
-    _ensure_empty(spark, mart_path, MART_SCHEMA)
+    loading.ensure_empty_mart(spark, mart_path)
+    loading.table_buckets(spark, staged_path, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        days = loading.merge_into_staged(batch, staged_path)
-        loading.refresh_mart(staged_path, mart_path, days, spark)
+        pairs = loading.merge_into_staged(batch, staged_path)
+        loading.refresh_mart(staged_path, mart_path, pairs, spark)
         batch.unpersist()
 
     stream = parquet_stream(spark, source, ACTIVITY_SCHEMA, glob, max_files)

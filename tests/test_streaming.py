@@ -150,3 +150,16 @@ def test_export_stream_waits_for_files(spark, tmp_path):
     run_until_caught_up(export_streams.start_export_ingest(spark, folder, raw, str(tmp_path / "ck")))
     rows = export_streams.read_ingested(spark, raw).collect()
     assert [(r.user_id, r.country) for r in rows] == [("u1", "TR")]
+
+
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_incremental_mart_with_buckets_equals_batch(spark, tmp_path, buckets):
+    src, w = str(tmp_path / "src"), str(tmp_path / "w")
+    _write_files(spark, src, ROWS, 2)
+    q = day_streams.start_daily_mart(spark, src, f"{w}/stg", f"{w}/mart", f"{w}/ckpt", max_files=1, buckets=buckets)
+    run_until_caught_up(q)
+    want = metrics.daily_metrics(staging.stage_player_days(spark.createDataFrame(ROWS, ACTIVITY_SCHEMA)))
+    assert _key(loading.read_mart(spark, f"{w}/mart").collect()) == _key(want.collect())
+    assert loading.table_buckets(spark, f"{w}/stg", 99) == buckets
+    base = loading.read_base(spark, f"{w}/mart")
+    assert base.agg(F.sum("dau")).collect()[0][0] == loading.read_staged(spark, f"{w}/stg").count()
