@@ -67,28 +67,35 @@ def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _base_tables(spark: SparkSession, data_dir: str, job: str, with_mart: bool) -> tuple[str, str]:
-    """Staged (and mart) tables built once from the data folder's player days."""
+    """Staged (and mart) tables built once from the data folder's player days.
+
+    A staged table without its layout record (left by an older layout) is
+    rebuilt, and so is everything derived from it.
+    """
     root = _work(spark, data_dir, job)
     staged_path, mart_path = f"{root}/stg_player_days", f"{root}/daily_metrics"
-    if not has_table(spark, staged_path):
+    rebuilt = False
+    if not loading.has_staged_table(spark, staged_path):
         loading.build_staged(read_table(spark, data_dir, "player_days"), staged_path)
-    if with_mart and not has_table(spark, mart_path):
+        rebuilt = True
+    if with_mart and (rebuilt or not has_table(spark, mart_path)
+                      or not has_table(spark, loading.base_path(mart_path))):
         loading.build_mart_with_base(spark, staged_path, mart_path)
     return staged_path, mart_path
 
 
 def upsert_player_days_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the drop files into the staged player-day table, one best row per key."""
-    staged_path, _ = _base_tables(spark, data_dir, "upsert", with_mart=False)
-    new = _load(spark, data_dir, _work(spark, data_dir, "upsert") + "/raw_exports")
+    staged_path, _ = _base_tables(spark, data_dir, "upsert_staged", with_mart=False)
+    new = _load(spark, data_dir, _work(spark, data_dir, "upsert_staged") + "/raw_exports")
     loading.merge_into_staged(new, staged_path)
     return loading.read_staged(spark, staged_path)
 
 
 def refresh_mart_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the mart after the drop files land, rewriting only the touched days."""
-    staged_path, mart_path = _base_tables(spark, data_dir, "refresh", with_mart=True)
-    new = _load(spark, data_dir, _work(spark, data_dir, "refresh") + "/raw_exports")
+    staged_path, mart_path = _base_tables(spark, data_dir, "refresh_mart", with_mart=True)
+    new = _load(spark, data_dir, _work(spark, data_dir, "refresh_mart") + "/raw_exports")
     pairs = loading.merge_into_staged(new, staged_path)
     return loading.refresh_mart(staged_path, mart_path, pairs, spark).orderBy("event_date", "country", "platform")
 

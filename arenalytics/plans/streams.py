@@ -28,7 +28,7 @@ def _glob(table: str) -> str:
 
 def stream_daily_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPI mart maintained from player-day rows read as a stream."""
-    w = _work(spark, data_dir, "stream_mart")
+    w = _work(spark, data_dir, "stream_daily_mart")
     q = day_streams.start_daily_mart(spark, data_dir, f"{w}/stg_player_days", f"{w}/daily_metrics",
                                      f"{w}/checkpoint", glob=_glob("player_days"))
     run_until_caught_up(q)
