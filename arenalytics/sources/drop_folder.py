@@ -146,6 +146,12 @@ def _distinct_names(heads: DataFrame) -> tuple[int, list[str]]:
     return width, names
 
 
+def _unquote(name: Column) -> Column:
+    """A header name without CSV quotes (``"a""b"`` reads as ``a"b``)."""
+    inner = F.regexp_extract(name, r'^"(.*)"$', 1)
+    return F.when(name.rlike(r'^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(name)
+
+
 def null_if_token(c: Column, tokens: Sequence[str] = tuple(NULL_TOKENS)) -> Column:
     """NULL for an empty cell or a NULL token, else the text unchanged."""
     return F.when(~(c.isin(list(tokens)) | (c == F.lit(""))), c)
@@ -189,7 +195,7 @@ def parse_records(
     job. With ``keep_extra``, header names beyond the 14 activity columns are
     kept as text columns after them.
     """
-    heads = file_headers(lines)
+    heads = file_headers(lines).withColumn("header", F.transform("header", _unquote))
     width, names = _distinct_names(heads)
     extra = [n for n in names if n not in ACTIVITY_COLUMNS] if keep_extra else []
     ddl = ", ".join(f"c{i} STRING" for i in range(max(width, 1)))

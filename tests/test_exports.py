@@ -201,3 +201,11 @@ def test_cell_types_fail_loudly(spark, ansi, cells, ok):
                 drop_folder.parse_records(lines).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_quoted_header_names_match(spark):
+    header = '"user_id","event_date",total_session_count'
+    lines = spark.createDataFrame([("landing/a.csv.gz", 1, header), ("landing/a.csv.gz", 2, '"u1","2024-02-15",4')],
+                                  "file_path string, line_no bigint, line string")
+    r = drop_folder.parse_records(lines).collect()[0]
+    assert (r.user_id, r.event_date, r.total_session_count) == ("u1", dt.date(2024, 2, 15), 4)
