@@ -133,6 +133,7 @@ def _calls(spark, rows):
 
 
 def test_get_and_delete_cases(spark):
+    # Ids made up for the test, including malformed ones.
     reg = _registry(spark, ["A", "B"])
     a = "00000000-0000-4000-8000-000000000000"
     calls = _calls(spark, [

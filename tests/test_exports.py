@@ -113,6 +113,7 @@ HEADER = ",".join(ACTIVITY_COLUMNS)
 
 
 def _row(user, day, country="TR", sessions="1"):
+    """A CSV record line made up for the test."""
     return f"{user},{day},2024-01-01,IOS,{country},{sessions},10.5,1,1,1,0,0,0.0,0.1"
 
 
@@ -135,6 +136,7 @@ def test_real_folder_selection_alignment_and_tokens(spark, tmp_path):
 
 
 def test_missing_column_is_null_and_bad_date_fails(spark, tmp_path):
+    # The second file carries a deliberately broken date, made up for the test.
     folder = tmp_path / "drop"
     folder.mkdir()
     short = [c for c in ACTIVITY_COLUMNS if c != "ad_revenue"]
@@ -178,6 +180,7 @@ def test_run_pipeline_on_real_files(spark, tmp_path):
     assert sorted((r.country, r.dau) for r in mart) == [("TR", 1), ("US", 1)]
 
 
+# Record lines made up for the test; most are deliberately corrupted.
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("cells,ok", [
     ("u1,2024-02-15T10:00:00,3.0,1.5", True),

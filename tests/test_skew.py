@@ -10,6 +10,7 @@ HOT = "00000000-0000-0000-0000-000000000000"
 
 
 def _rows(n=3000, seed=7):
+    """Player-day rows made up for the test; every third row uses the shared device id."""
     rnd = random.Random(seed)
     out = []
     for i in range(n):

@@ -20,7 +20,7 @@ def _row(user, day, platform="IOS", country="TR", duration=10.0, iap=1.0, starte
     return (user, day, D(2024, 1, 1), platform, country, 1, duration, started, ended, 1, 1, 0, iap, 0.5)
 
 
-# Rows in arrival order: u1's day-1 row is replaced by a later, longer session
+# Rows made up for the test, in arrival order: u1's day-1 row is replaced by a later, longer session
 # on another platform; u9 arrives eight days late; u2 repeats exactly.
 ROWS = [
     _row("u1", D(2024, 2, 1), duration=10.0, iap=5.0),
@@ -98,6 +98,7 @@ def test_stream_replay_orders_late_calls(spark, tmp_path):
     a = "00000000-0000-4000-8000-000000000001"
     reg_path = str(tmp_path / "reg")
     spark.createDataFrame([(a, "A", "TR", T0)], clans.CLAN_SCHEMA).write.parquet(reg_path)
+    # Calls made up for the test; one id is deliberately malformed.
     calls = [
         (1, T0 + dt.timedelta(minutes=1), "get", a),
         (3, T0 + dt.timedelta(minutes=3), "get", a),
