@@ -212,3 +212,14 @@ def test_quoted_header_names_match(spark):
                                   "file_path string, line_no bigint, line string")
     r = drop_folder.parse_records(lines).collect()[0]
     assert (r.user_id, r.event_date, r.total_session_count) == ("u1", dt.date(2024, 2, 15), 4)
+
+
+def test_export_report_fails_without_qualifying_files(spark, tmp_path):
+    d = str(tmp_path / "tables")
+    # A drop folder made up for the test: only files a load must skip.
+    rows = [("landing/a.csv", 1, HEADER), ("landing/b.csv.gz.tmp", 1, HEADER), ("landing/archive/c.csv.gz", 1, HEADER)]
+    spark.createDataFrame(rows, "file_path string, line_no bigint, line string").write.parquet(f"{d}/export_lines.parquet")
+    with pytest.raises(FileNotFoundError):
+        exports.export_quality_report(spark, d)
+    with pytest.raises(FileNotFoundError):
+        exports.list_export_files(spark, d)

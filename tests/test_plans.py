@@ -47,3 +47,11 @@ def test_day_partitions_are_pruned(spark, tmp_path, sf001):
     df = loading.read_staged(spark, path).filter(F.col("event_date") == F.lit("2025-03-01").cast("date"))
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(event_date" in plan and "2025-03-01" in plan
+
+
+def test_approximate_trend_reads_two_columns(spark, sf001):
+    from arenalytics.plans import approx
+
+    plan = _plan(approx.approx_dau_trend(spark, sf001))
+    scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
+    assert "ReadSchema: struct<user_id:string,event_date:date>" in scan
