@@ -21,9 +21,10 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenalytics.functions.ranking import global_positions
 from arenalytics.schemas import ACTIVITY_COLUMNS, ACTIVITY_FIELDS
 
 # Cell texts read as NULL (the defaults of the exporting tool's CSV reader),
@@ -96,8 +97,9 @@ def list_input_files(lines: DataFrame, root: str = DROP_ROOT, suffix: str = FILE
         .groupBy("file_path")
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )
-    pos = F.row_number().over(Window.orderBy("file_path")).cast("bigint")
-    return files.select("file_path", "n_lines", pos.alias("position")).orderBy("position")
+    return global_positions(files, ["file_path"], "position").select(
+        "file_path", "n_lines", "position"
+    ).orderBy("position")
 
 
 def _text(c: Column) -> Column:
