@@ -62,10 +62,9 @@ def _short(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (_bucket(hashes, buckets).astype(np.uint64) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
 
 
-def _deal(hashes: np.ndarray, docs: np.ndarray, buckets: int, block: bool, dtype: type) -> pa.RecordBatch:
+def _deal(bucket: np.ndarray, hashes: np.ndarray, docs: np.ndarray, block: bool, dtype: type) -> pa.RecordBatch:
     """One row per bucket: the hashes that belong there, after the documents they come from."""
-    bucket = _bucket(hashes, buckets)
-    order = np.argsort(bucket.astype(np.uint16) if buckets < 1 << 16 else bucket, kind="stable")
+    order = np.argsort(bucket, kind="stable")
     bucket, docs, hashes = bucket[order], docs[order], hashes[order].astype(dtype)
     by_doc, by_bucket = wa.runs(bucket, docs), wa.runs(bucket)
     if not len(hashes):
@@ -112,8 +111,9 @@ def _probe(size: int, buckets: int):
                 row = words.row[start]
                 block = (start - words.first[row]) % size == 0
                 docs = ids[at:to][row]
-                yield _deal(hashes, docs, buckets, False, np.uint32)
-                yield _deal(hashes[block], docs[block], buckets, True, np.uint32)
+                bucket = _bucket(hashes, buckets)
+                yield _deal(bucket, hashes, docs, False, np.uint32)
+                yield _deal(bucket[block], hashes[block], docs[block], True, np.uint32)
 
     return run
 
@@ -141,8 +141,24 @@ def _extremes(docs: np.ndarray, group: np.ndarray, n: int) -> tuple[np.ndarray,
     return least, most
 
 
+def _least_within(start: np.ndarray, hashes: np.ndarray, n: int, reach: int) -> np.ndarray:
+    """For each of ``n`` words, the smallest hash that starts there or up to ``reach`` words on."""
+    least = np.full(n + reach + 1, np.iinfo(np.uint64).max, np.uint64)
+    least[start] = hashes
+    seen = 1
+    while seen <= reach:
+        step = min(seen, reach + 1 - seen)
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        seen += step
+    return least[:n]
+
+
 def _extend(size: int, window: int, buckets: int):
-    """Send each window that covers a shared block."""
+    """Send each window that covers a shared block.
+
+    The smallest run within a window picks its bucket. Equal windows still meet, and so do most neighbours,
+    which a bucket then answers together.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_known, batches):
@@ -156,9 +172,11 @@ def _extend(size: int, window: int, buckets: int):
                 touched = np.zeros(len(words.row) + 1, np.int32)
                 np.add.at(touched, np.maximum(hit - (window - size), 0), 1)
                 np.add.at(touched, hit + 1, -1)
+                least = _least_within(start, hashes, len(words.row), window - size)
                 start, hashes = wa.windows(words, window)
                 near = np.cumsum(touched)[start] > 0
-                yield _deal(hashes[near], ids[at:to][words.row[start[near]]], buckets, False, np.uint64)
+                start, hashes = start[near], hashes[near]
+                yield _deal(_bucket(wa.mix(least[start]), buckets), hashes, ids[at:to][words.row[start]], False, np.uint64)
 
     return run
 
