@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Dollar amounts are summed as decimals with nine places, so that totals do not
-# depend on the order in which rows are added.
-MONEY = "decimal(18,9)"
+# depend on the order in which rows are added. One amount may reach ten trillion.
+MONEY = "decimal(22,9)"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +38,7 @@ def ratio(numerator: Column, denominator: Column, scale: int) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``scale`` places.
 
     Both sides must be decimals (see ``count_decimal`` and ``money_sum``): Spark
-    then keeps 18 places of the quotient, so the final rounding sees the exact
+    then keeps 14 places or more of the quotient, so the final rounding sees the exact
     value. A zero or NULL part gives NULL. The result is a double.
     """
     return F.round(F.try_divide(numerator, denominator), scale).cast("double")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from arenalytics.functions.clan_ids import canonical_clan_id
 from arenalytics.functions.patterns import (
-    MIN_TERM_LENGTH, anchor_gram, like_pattern, literal_runs, name_grams, plain_needle,
+    MIN_TERM_LENGTH, anchor_gram, like_pattern, literal_runs, lower_each, name_grams, plain_needle,
 )
 from arenalytics.functions.ranking import global_positions, ranks_within
 from arenalytics.functions.text import strip
@@ -64,8 +64,7 @@ def clans_to_json(clans: DataFrame) -> DataFrame:
 
     created_at is written as ISO 8601 with microseconds and a UTC offset.
     """
-    ts = F.date_format(F.to_utc_timestamp(F.col("created_at"), F.current_timezone()),
-                       "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+    ts = F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
     body = F.to_json(F.struct("id", "name", "region", ts.alias("created_at")))
     return clans.select("id", body.alias("json"))
 
@@ -339,13 +338,13 @@ def search_clans(terms: DataFrame, clans: DataFrame, mode: str = "like",
         keyed = ok.select("request_id", like_pattern(term).alias("_pattern"),
                           plain_needle(term).alias("_needle"),
                           anchor_gram(literal_runs(term)).alias("_gram"))
-        lname = F.lower(F.col("name"))
+        lname = lower_each(F.col("name"))
         matches = F.when(F.col("_needle").isNotNull(), lname.contains(F.col("_needle"))).otherwise(
             F.like(lname, F.col("_pattern"), F.lit("\\")))
     elif mode == "literal":
-        keyed = ok.select("request_id", F.lower(term).alias("_pattern"),
-                          F.substr(F.lower(term), F.lit(1), F.lit(3)).alias("_gram"))
-        matches = F.lower(F.col("name")).contains(F.col("_pattern"))
+        keyed = ok.select("request_id", lower_each(term).alias("_pattern"),
+                          F.substr(lower_each(term), F.lit(1), F.lit(3)).alias("_gram"))
+        matches = lower_each(F.col("name")).contains(F.col("_pattern"))
     else:
         raise ValueError(f"unknown search mode {mode!r}")
     candidates = keyed.join(_name_index(clans), "_gram").filter(matches)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenalytics.functions.numeric import count_decimal, money_sum, ratio
+from arenalytics.functions.numeric import MONEY, count_decimal, money_sum, ratio
 from arenalytics.functions.text import is_blank
 from arenalytics.schemas import KEY_COLUMNS, REVENUE_COLUMNS
 
@@ -288,7 +288,7 @@ def anomalous_rows(df: DataFrame) -> DataFrame:
 def _revenue_or_zero(df_cols: Sequence[str] = tuple(REVENUE_COLUMNS)) -> Column:
     total = None
     for c in df_cols:
-        part = F.coalesce(F.col(c).cast("decimal(18,9)"), F.lit(0).cast("decimal(18,9)"))
+        part = F.coalesce(F.col(c).cast(MONEY), F.lit(0).cast(MONEY))
         total = part if total is None else total + part
     return total
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from arenalytics.operators import loading, metrics, profiling, staging
 from arenalytics.plans import pipeline
 from arenalytics.schemas import ACTIVITY_COLUMNS
-from arenalytics.session import input_tag, workspace
+from arenalytics.session import input_tag, tables_tag, workspace
 from arenalytics.sources import drop_folder
-from arenalytics.sources.tables import has_table, materialize, read_table
+from arenalytics.sources.tables import has_table, materialize, read_table, table_path
 
 
 def drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +66,19 @@ def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.quality_report(profiling.nan_as_null(records))
 
 
+def _job(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The job's folder for the input tables as they are now: changed inputs start from new base tables."""
+    tables = (table_path(data_dir, t) for t in ("player_days", "export_lines"))
+    return f"{job}/{tables_tag(spark, *tables)}"
+
+
 def _base_tables(spark: SparkSession, data_dir: str, job: str, with_mart: bool) -> tuple[str, str]:
     """Staged (and mart) tables built once from the data folder's player days.
 
     A staged table without its layout record (left by an older layout) is
     rebuilt, and so is everything derived from it.
     """
-    root = _work(spark, data_dir, job)
+    root = _work(spark, data_dir, _job(spark, data_dir, job))
     staged_path, mart_path = f"{root}/stg_player_days", f"{root}/daily_metrics"
     rebuilt = False
     if not loading.has_staged_table(spark, staged_path):
@@ -87,7 +93,7 @@ def _base_tables(spark: SparkSession, data_dir: str, job: str, with_mart: bool)
 def upsert_player_days_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the drop files into the staged player-day table, one best row per key."""
     staged_path, _ = _base_tables(spark, data_dir, "upsert_staged", with_mart=False)
-    new = _load(spark, data_dir, _work(spark, data_dir, "upsert_staged") + "/raw_exports")
+    new = _load(spark, data_dir, _work(spark, data_dir, _job(spark, data_dir, "upsert_staged")) + "/raw_exports")
     loading.merge_into_staged(new, staged_path)
     return loading.read_staged(spark, staged_path)
 
@@ -95,7 +101,7 @@ def upsert_player_days_from_exports(spark: SparkSession, data_dir: str) -> DataF
 def refresh_mart_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the mart after the drop files land, rewriting only the touched days."""
     staged_path, mart_path = _base_tables(spark, data_dir, "refresh_mart", with_mart=True)
-    new = _load(spark, data_dir, _work(spark, data_dir, "refresh_mart") + "/raw_exports")
+    new = _load(spark, data_dir, _work(spark, data_dir, _job(spark, data_dir, "refresh_mart")) + "/raw_exports")
     pairs = loading.merge_into_staged(new, staged_path)
     return loading.refresh_mart(staged_path, mart_path, pairs, spark).orderBy("event_date", "country", "platform")
 

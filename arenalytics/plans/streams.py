@@ -12,25 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenalytics.operators import clans, loading
 from arenalytics.session import input_tag, workspace
-from arenalytics.sources.tables import has_table, read_table
+from arenalytics.sources.tables import has_table, read_table, table_path
 from arenalytics.streaming import clans as clan_streams
 from arenalytics.streaming import player_days as day_streams
-from arenalytics.streaming.sources import run_until_caught_up
+from arenalytics.streaming.sources import run_until_caught_up, table_files
 
 
 def _work(spark: SparkSession, data_dir: str, job: str) -> str:
     return workspace(spark, input_tag(data_dir), job)
 
 
-def _glob(table: str) -> str:
-    return f"{table}.parquet"
-
-
 def stream_daily_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPI mart maintained from player-day rows read as a stream."""
     w = _work(spark, data_dir, "stream_daily_mart")
-    q = day_streams.start_daily_mart(spark, data_dir, f"{w}/stg_player_days", f"{w}/daily_metrics",
-                                     f"{w}/checkpoint", glob=_glob("player_days"))
+    source, glob = table_files(spark, table_path(data_dir, "player_days"))
+    q = day_streams.start_daily_mart(spark, source, f"{w}/stg_player_days", f"{w}/daily_metrics",
+                                     f"{w}/checkpoint", glob=glob)
     run_until_caught_up(q)
     return loading.read_mart(spark, f"{w}/daily_metrics").orderBy("event_date", "country", "platform")
 
@@ -38,7 +35,8 @@ def stream_daily_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dau_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct players per day kept up to date from streamed player-day rows."""
     w = _work(spark, data_dir, "stream_dau")
-    q = day_streams.start_dau_trend(spark, data_dir, f"{w}/dau_trend", f"{w}/checkpoint", glob=_glob("player_days"))
+    source, glob = table_files(spark, table_path(data_dir, "player_days"))
+    q = day_streams.start_dau_trend(spark, source, f"{w}/dau_trend", f"{w}/checkpoint", glob=glob)
     run_until_caught_up(q)
     return day_streams.read_dau_trend(spark, f"{w}/dau_trend")
 
@@ -46,8 +44,9 @@ def stream_dau_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day data-quality counters kept up to date from streamed player-day rows."""
     w = _work(spark, data_dir, "stream_quality")
-    q = day_streams.start_quality_counters(spark, data_dir, f"{w}/per_player", f"{w}/counters",
-                                           f"{w}/checkpoint", glob=_glob("player_days"))
+    source, glob = table_files(spark, table_path(data_dir, "player_days"))
+    q = day_streams.start_quality_counters(spark, source, f"{w}/per_player", f"{w}/counters",
+                                           f"{w}/checkpoint", glob=glob)
     run_until_caught_up(q)
     return day_streams.read_quality_counters(spark, f"{w}/counters")
 
@@ -63,8 +62,9 @@ def stream_clan_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create-clan requests validated and applied as they stream in, each once."""
     w = _work(spark, data_dir, "stream_intake")
     registry = _registry_copy(spark, data_dir, w)
-    q = clan_streams.start_clan_intake(spark, data_dir, registry, f"{w}/create_requests_log",
-                                       f"{w}/checkpoint", glob=_glob("clan_requests"))
+    source, glob = table_files(spark, table_path(data_dir, "clan_requests"))
+    q = clan_streams.start_clan_intake(spark, source, registry, f"{w}/create_requests_log",
+                                       f"{w}/checkpoint", glob=glob)
     run_until_caught_up(q)
     return spark.read.parquet(f"{w}/create_requests_log").select(
         "request_id", "status", "reason", "name", "region", "id", "created_at"
@@ -75,7 +75,8 @@ def stream_clan_ops_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Get and delete calls answered in call order as they stream in."""
     w = _work(spark, data_dir, "stream_replay")
     registry = _registry_copy(spark, data_dir, w)
-    q = clan_streams.start_clan_ops_replay(spark, data_dir, registry, f"{w}/state", f"{w}/checkpoint",
-                                           glob=_glob("clan_ops"))
+    source, glob = table_files(spark, table_path(data_dir, "clan_ops"))
+    q = clan_streams.start_clan_ops_replay(spark, source, registry, f"{w}/state", f"{w}/checkpoint",
+                                           glob=glob)
     run_until_caught_up(q)
     return clan_streams.read_answers(spark, f"{w}/state")

@@ -41,6 +41,18 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def tables_tag(spark: SparkSession, *paths: str) -> str:
+    """A short tag for the present files of some tables: it changes whenever one is replaced, added or removed."""
+    found = []
+    for path in paths:
+        at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(at, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:12]
+
+
 def input_tag(path: str) -> str:
     """A short stable tag for an input folder, so that outputs of different inputs never mix."""
     key = path.rstrip("/") if "://" in path else os.path.abspath(path)

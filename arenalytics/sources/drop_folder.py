@@ -104,7 +104,7 @@ def list_input_files(lines: DataFrame, root: str = DROP_ROOT, suffix: str = FILE
 
 def _text(c: Column) -> Column:
     """A line without its final carriage return."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -163,6 +163,23 @@ def _fail(kind: str, c: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"unparsable {kind} in an activity file: "), c))
 
 
+#: A whole ISO date, which a time of day may follow.
+ISO_DATE = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?\z"
+
+
+def _column_names(extra: Sequence[str]) -> list[str]:
+    """Names for extra columns that differ from all others in more than letter case."""
+    used, names = {c.lower() for c in ACTIVITY_COLUMNS}, []
+    for name in extra:
+        own, n = name, 1
+        while own.lower() in used:
+            n += 1
+            own = f"{name}_{n}"
+        used.add(own.lower())
+        names.append(own)
+    return names
+
+
 def _typed(c: Column, dtype) -> Column:
     """Cast cell text to the column's type; text that does not fit fails the job
     (whatever the session's ANSI setting)."""
@@ -179,6 +196,8 @@ def _typed(c: Column, dtype) -> Column:
             .otherwise(_fail("count", c))
         )
     value = c.try_cast(name)
+    if name == "date":
+        value = F.when(c.rlike(ISO_DATE), F.substring(c, 1, 10).try_cast(name))
     return F.when(c.isNull() | value.isNotNull(), value).otherwise(_fail(name, c))
 
 
@@ -217,7 +236,7 @@ def parse_records(
         return null_if_token(raw, null_tokens)
 
     typed = [_typed(cell(n), t).alias(n) for n, t in ACTIVITY_FIELDS]
-    return joined.select(*typed, *[cell(n).alias(n) for n in extra])
+    return joined.select(*typed, *[cell(n).alias(own) for n, own in zip(extra, _column_names(extra))])
 
 
 def read_csv_gz(

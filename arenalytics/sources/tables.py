@@ -63,6 +63,29 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def incoming_folder(path: str) -> str:
+    """Where finished copies of partitions wait before they replace those of the table at ``path``."""
+    return f"{path.rstrip('/')}__incoming"
+
+
+def finish_replacements(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Complete partition replacements of ``path`` that a stop has cut off.
+
+    A replacement deletes a partition before it puts the new one in place, so a stop can leave a gap; the
+    finished copy still waits in the incoming folder. Each copy is applied once and then marked.
+    """
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = fs_path(incoming_folder(path))
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return
+    for copy in sorted(files.listStatus(folder), key=lambda f: f.getModificationTime()):
+        at, done = copy.getPath().toString(), fs_path(copy.getPath(), "_APPLIED")
+        if files.exists(fs_path(copy.getPath(), "_SUCCESS")) and not files.exists(done):
+            overwrite_partitions(spark.read.parquet(at), path, partition_by)
+            files.create(done).close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local or distributed)."""
     jvm = spark.sparkContext._jvm

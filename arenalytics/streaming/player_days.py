@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from arenalytics.functions.numeric import nan_to_null
 from arenalytics.operators import loading
 from arenalytics.schemas import ACTIVITY_SCHEMA, DOUBLE_COLUMNS, NUMERIC_COLUMNS
-from arenalytics.sources.tables import has_table, overwrite_partitions
+from arenalytics.sources.tables import finish_replacements, has_table, overwrite_partitions
 from arenalytics.streaming.sources import parquet_stream
 
 
@@ -52,21 +52,18 @@ def start_daily_mart(
 def start_dau_trend(
     spark: SparkSession, source: str, trend_path: str, checkpoint: str,
     glob: str = "*.parquet", max_files: int | None = None, once: bool = True,
-    max_lateness_days: int = 10,
 ) -> StreamingQuery:
     """Distinct players per day from a stream of raw player-day rows.
 
     Uses Spark's own state: repeats of a (player, day) are dropped, then days
-    are counted. The watermark (``max_lateness_days`` plus one day of slack, behind
-    the latest day seen) bounds the de-duplication state; rows later than that
-    are not counted. The whole per-day table is rewritten each batch (complete
+    are counted. A row counts however late it comes, so the state holds every
+    (player, day) seen: use the RocksDB state store for long histories. The whole per-day table is rewritten each batch (complete
     mode; one row per day), which makes replays harmless.
     """
     rows = parquet_stream(spark, source, ACTIVITY_SCHEMA, glob, max_files)
     keyed = rows.filter(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
     timed = keyed.select("user_id", F.col("event_date").cast("timestamp").alias("event_ts"))
-    unique = timed.withWatermark("event_ts", f"{max_lateness_days + 1} days")
-    unique = unique.dropDuplicates(["user_id", "event_ts"])
+    unique = timed.dropDuplicates(["user_id", "event_ts"])
     per_day = unique.groupBy("event_ts").agg(F.count(F.lit(1)).alias("dau"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -119,6 +116,7 @@ def start_quality_counters(
         if None in days:
             in_days = in_days | F.col("event_date").isNull()
         updated = batch.select("user_id", "rows", "ended_over_started", "negative_cells", "event_date")
+        finish_replacements(spark, keyed_path, ["event_date"])
         if has_table(spark, keyed_path):
             stored = spark.read.schema(_KEYED_SCHEMA).parquet(keyed_path).filter(in_days)
             kept = stored.join(updated.select("event_date", "user_id"),
