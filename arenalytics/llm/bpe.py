@@ -12,7 +12,7 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,9 @@ from arenalytics.llm import word_arrays as wa
 #: Bytes up to which a word's ranks are scanned.
 SHORT_WORD = 64
 #: Encoded words that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+#: Rows decoded at once.
+ROWS = 500
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -44,7 +46,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     names = [c for c in docs.columns if c != ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = Encoder(tokenizer)
         for batch in batches:
             for at, to in wa.slices(batch[text]):
                 part = batch.slice(at, to - at)
@@ -53,6 +55,8 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
                 values = pa.array(np.frombuffer(b"".join(cells), np.int32))
                 lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in names), lists], names=[*names, ids])
+        del encoder  # idle workers shouldn't hold memory that other work needs
+        wa.release_memory()
 
     return docs.select(*names).mapInArrow(run, rest.select(*names, ids).schema)
 
@@ -66,14 +70,18 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "de
     schema = encoded.withColumn(text, F.lit("")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _encoder(tokenizer).tokens
-        for batch in batches:
-            cells = batch[ids].fill_null([]) if batch[ids].null_count else batch[ids]
-            ends = cells.offsets.to_numpy().tolist()
-            values = cells.values.to_numpy(zero_copy_only=False)
-            out = [" ".join(map(tokens.__getitem__, values[a:b].tolist())) for a, b in zip(ends, ends[1:])]
-            columns = {c: batch[c] for c in batch.schema.names} | {text: pa.array(out, pa.string())}
-            yield pa.RecordBatch.from_arrays([columns[c] for c in schema.names], names=schema.names)
+        tokens = {i: t for t, i in _parsed(tokenizer)[0].items()}
+        for whole in batches:
+            yield from map(partial(one, tokens), (whole.slice(at, ROWS) for at in range(0, len(whole), ROWS)))
+        wa.release_memory()
+
+    def one(tokens: dict[int, str], batch: pa.RecordBatch) -> pa.RecordBatch:
+        cells = batch[ids].fill_null([]) if batch[ids].null_count else batch[ids]
+        ends = cells.offsets.to_numpy().tolist()
+        values = cells.values.to_numpy(zero_copy_only=False)
+        out = [" ".join(map(tokens.__getitem__, values[a:b].tolist())) for a, b in zip(ends, ends[1:])]
+        columns = {c: batch[c] for c in batch.schema.names} | {text: pa.array(out, pa.string())}
+        return pa.RecordBatch.from_arrays([columns[c] for c in schema.names], names=schema.names)
 
     return encoded.mapInArrow(run, schema)
 
@@ -102,6 +110,9 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit integers."""
+        if len(self.words) > REMEMBERED_WORDS:  # before looking up which words are new
+            for word in list(self.words)[: len(self.words) // 2]:
+                del self.words[word]
         parts = [self._parts(t) for t in texts]
         self._learn({w for words in parts for w in words} - self.words.keys() - self.special_ids.keys())
         known = self.words | self.special_ids if any("<|" in t for t in texts) else self.words
@@ -118,9 +129,6 @@ class Encoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words, those of like length together."""
-        if len(self.words) > REMEMBERED_WORDS:
-            for word in list(self.words)[: len(self.words) // 2]:
-                del self.words[word]
         symbols = sorted((w.encode(), w) for w in words)
         symbols.sort(key=lambda x: len(x[0]))
         lengths = np.array([len(s) for s, _ in symbols], np.int64)
@@ -209,13 +217,6 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> Encoder:
-    """One encoder for all tasks of a worker."""
-    return Encoder(tokenizer)
-
-
-@lru_cache(maxsize=1)
 def _parsed(tokenizer: str):
     file = json.loads(tokenizer)
     vocabulary = file["model"]["vocab"]

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer single text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1_000_000
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
 
@@ -81,6 +81,12 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix(_span_sums(_BYTE_VALUES[data], start, end, _BYTE_BASE))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine: idle workers stay alive and shouldn't hold what others need."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of ``texts`` that hold about ``limit`` bytes each."""
     _, ends = buffers(texts)
@@ -89,6 +95,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1)
         yield at, to
         at = to
+    release_memory()
 
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
