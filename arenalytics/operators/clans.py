@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenalytics.functions.clan_ids import canonical_clan_id
@@ -183,20 +183,24 @@ def validate_clan_requests(requests: DataFrame) -> DataFrame:
     name is stripped; the stored region is stripped and upper-cased. A
     repeated request_id (a logged copy) counts once.
     """
-    decoded = clans_from_json(requests.dropDuplicates(["request_id"]))
+    judged = judge_requests(requests.dropDuplicates(["request_id"]))
+    return judged.select("request_id", "valid", "reason", "name", "region")
+
+
+def judge_requests(requests: DataFrame) -> DataFrame:
+    """``requests`` with the verdict on each row's body: see ``validate_clan_requests``."""
+    decoded = clans_from_json(requests)
     c = F.col
     reason = F.when(~c("body_ok"), "malformed_body").otherwise(
         F.coalesce(name_reason(c("name"), c("name_type")), region_reason(c("region"), c("region_type")))
     )
-    checked = decoded.select("request_id", reason.alias("reason"), "name", "region")
+    checked = decoded.withColumn("reason", reason).drop("body_ok", "name_type", "region_type")
     valid = c("reason").isNull()
-    return checked.select(
-        "request_id",
-        valid.alias("valid"),
-        "reason",
-        F.when(valid, strip("name")).alias("name"),
-        F.when(valid, F.upper(strip("region"))).alias("region"),
-    )
+    return checked.withColumns({
+        "valid": valid,
+        "name": F.when(valid, strip("name")),
+        "region": F.when(valid, F.upper(strip("region"))),
+    })
 
 
 def create_clans(
@@ -254,10 +258,21 @@ def parse_clan_ids(ops: DataFrame, arg: str = "arg") -> DataFrame:
     return ops.withColumn("id", cid).withColumn("valid", F.col("id").isNotNull())
 
 
+def _join_by_id(calls: DataFrame, other: DataFrame) -> DataFrame:
+    """``calls`` with the row of ``other`` of the same clan id, if there is one.
+
+    Calls with an invalid id match nothing. They are joined by their request id, which is never a clan id, so
+    that they spread over all tasks; as NULL keys they would meet in one.
+    """
+    key = F.coalesce(F.col("id"), F.col("request_id").cast("string"))
+    theirs = other.withColumnRenamed("id", "_id")
+    return calls.withColumn("_key", key).join(theirs, F.col("_key") == F.col("_id"), "left").drop("_key", "_id")
+
+
 def get_clans(requests: DataFrame, clans: DataFrame) -> DataFrame:
     """Look up each request's id: status found, not_found or invalid_id, with the clan."""
     reqs = parse_clan_ids(requests)
-    found = reqs.join(clans.select(*CLAN_COLUMNS).withColumn("_hit", F.lit(True)), "id", "left")
+    found = _join_by_id(reqs, clans.select(*CLAN_COLUMNS).withColumn("_hit", F.lit(True)))
     status = (F.when(~F.col("valid"), "invalid_id")
               .when(F.col("_hit"), "found").otherwise("not_found"))
     return found.select("request_id", "arg", status.alias("status"), "id", "name", "region", "created_at")
@@ -278,7 +293,7 @@ def replay_calls(calls: DataFrame, clans: DataFrame) -> tuple[DataFrame, DataFra
     """
     reqs = parse_clan_ids(calls)
     present = clans.select("id").withColumn("_present", F.lit(True))
-    with_state = reqs.join(present, "id", "left").withColumn(
+    with_state = _join_by_id(reqs, present).withColumn(
         "_present", F.coalesce(F.col("_present"), F.lit(False))
     )
     first_delete = (
@@ -286,7 +301,7 @@ def replay_calls(calls: DataFrame, clans: DataFrame) -> tuple[DataFrame, DataFra
         .groupBy("id")
         .agg(F.min(_call_order()).alias("_gone"))
     )
-    joined = with_state.join(first_delete, "id", "left")
+    joined = _join_by_id(with_state, first_delete)
     me = _call_order()
     gone = F.col("_gone")
     status = (
@@ -313,6 +328,57 @@ def delete_clans(deletes: DataFrame, clans: DataFrame) -> tuple[DataFrame, DataF
     return answers.select("request_id", "status", msg.alias("message"), "id"), survivors
 
 
+# ---------------------------------------------------------------- history
+
+def clan_lives(log: DataFrame) -> DataFrame:
+    """The life of every clan that a call log of creates, gets and deletes adds to an empty registry.
+
+    Calls (call_id, called_at, op, clan_id, body) apply in (called_at, call_id) order; copies of a call count once.
+    A create adds a clan if its body is valid and the id is free; a delete frees the id again. What a call finds
+    depends only on the last valid create or delete of its id, so windows per id answer all calls at once.
+    Returns call_id, id, name, region, created_at, deleted_at (NULL while present) and reads, the gets that
+    found the clan.
+    """
+    c = F.col
+    calls = log.dropDuplicates(["call_id"]).withColumn("id", canonical_clan_id(c("clan_id"))).filter(c("id").isNotNull())
+    changes = ((c("op") == "create") & c("valid")) | (c("op") == "delete")
+    in_order = Window.partitionBy("id").orderBy("called_at", "call_id")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_change = F.last(F.when(changes, c("op")), ignorenulls=True).over(before)
+    known = judge_requests(calls).withColumn("_present", F.coalesce(last_change == "create", F.lit(False)))
+    adds = (c("op") == "create") & c("valid") & ~c("_present")
+    lives = known.withColumn("_adds", adds).withColumn("_life", F.count_if("_adds").over(in_order))
+    return (
+        lives.filter(c("_adds") | c("_present"))
+        .groupBy("id", "_life")
+        .agg(
+            *[F.max(F.when(c("_adds"), c(x))).alias(x) for x in ("call_id", "name", "region")],
+            F.max(F.when(c("_adds"), c("called_at"))).alias("created_at"),
+            F.max(F.when(c("op") == "delete", c("called_at"))).alias("deleted_at"),
+            F.count_if(c("op") == "get").alias("reads"),
+        )
+        .select("call_id", "id", "name", "region", "created_at", "deleted_at", "reads")
+    )
+
+
+def shared_names(clans: DataFrame) -> DataFrame:
+    """Names that two or more clans share when case is ignored.
+
+    Returns name (lower-cased), clans, spellings (different names as stored), and first_id and first_created_at of
+    the oldest clan. White space, accents and punctuation tell names apart.
+    """
+    oldest = F.struct("created_at", "id")
+    spelled = clans.groupBy("name").agg(F.count(F.lit(1)).alias("clans"), F.min(oldest).alias("first"))
+    return (
+        spelled.filter(F.col("name").isNotNull())
+        .groupBy(lower_each(F.col("name")).alias("name"))
+        .agg(F.sum("clans").alias("clans"), F.count(F.lit(1)).alias("spellings"), F.min("first").alias("first"))
+        .filter(F.col("clans") > 1)
+        .select("name", "clans", "spellings", F.col("first.id").alias("first_id"),
+                F.col("first.created_at").alias("first_created_at"))
+    )
+
+
 # ---------------------------------------------------------------- search
 
 def _name_index(clans: DataFrame) -> DataFrame:

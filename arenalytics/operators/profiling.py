@@ -1,8 +1,8 @@
 """Data profiling of raw player-day rows: counts that describe, never change, the data.
 
 Every count treats NaN as NULL. Plain counters share one aggregate pass; the
-distinct-user count, the two duplicate counts and the platform split each need
-a grouping of their own. All groupings pre-aggregate in each input task, so a
+distinct users and both duplicate counts share another, and the platform split
+has its own. All groupings pre-aggregate in each input task, so a
 key that holds a large share of rows never lands whole in one task.
 """
 
@@ -66,41 +66,29 @@ def blank_count(df: DataFrame, col: str = "country") -> DataFrame:
     return df.agg(_count_if(is_blank(F.col(col))).alias("blank_countries"))
 
 
-def _extra_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: the number of rows beyond the first in each group of ``keys``.
+def _duplicates(df: DataFrame, keys: Sequence[str], users: str | None = None) -> DataFrame:
+    """One row: ``key_duplicates`` and ``row_duplicates``, and the distinct values of ``users`` if it is given.
 
-    Grouping treats NULL keys as equal, unlike a distinct count over them.
+    Equal rows are counted once, then added up per key and per user: one scan, and no row is copied for a second
+    count. Grouping treats NULL keys as equal.
     """
-    return (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("extra"))
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    per_key = rows.groupBy(*keys).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    counts = {
+        "key_duplicates": F.sum("_rows") - F.sum("_keys"),
+        "row_duplicates": F.sum("_rows") - F.sum("_distinct"),
+    }
+    if users:
+        counts["distinct_users"] = F.count(users)
+    per_user = per_key.groupBy(*([users] if users else [])).agg(
+        F.sum("_rows").alias("_rows"), F.sum("_distinct").alias("_distinct"), F.count(F.lit(1)).alias("_keys")
     )
+    return per_user.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for name, c in counts.items()])
 
 
 def duplicate_counts(df: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS)) -> DataFrame:
-    """Repeated keys and whole repeated rows: rows beyond the first of each group.
-
-    Distinct counts run over structs, so NULL parts compare equal, as in a
-    grouping.
-    """
-    df = nan_as_null(df)
-    n = F.count(F.lit(1))
-    return df.agg(
-        (n - F.count_distinct(F.struct(*keys))).alias("key_duplicates"),
-        (n - F.count_distinct(F.struct(*df.columns))).alias("row_duplicates"),
-    )
-
-
-def duplicate_key_count(df: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS)) -> DataFrame:
-    """Rows beyond the first per key, NULL keys comparing equal (one row)."""
-    return _extra_rows(nan_as_null(df), keys).withColumnRenamed("extra", "key_duplicates")
-
-
-def duplicate_row_count(df: DataFrame) -> DataFrame:
-    """Rows beyond the first per whole row (one row)."""
-    df = nan_as_null(df)
-    return _extra_rows(df, df.columns).withColumnRenamed("extra", "row_duplicates")
+    """Repeated keys and whole repeated rows: rows beyond the first of each group, NULLs comparing equal."""
+    return _duplicates(nan_as_null(df), keys)
 
 
 def anomaly_flags(df: DataFrame) -> dict[str, Column]:
@@ -229,9 +217,7 @@ def quality_report(df: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS)) -> D
     one = df.agg(*[v.alias(k) for k, v in scalars.items()])
 
     one = one.withColumn("column_count", F.lit(len(cols)))
-    users = df.agg(F.count_distinct(c("user_id")).alias("distinct_users"))
-    key_dups = _extra_rows(df, keys).withColumnRenamed("extra", "key_duplicates")
-    row_dups = _extra_rows(df, cols).withColumnRenamed("extra", "row_duplicates")
+    repeats = _duplicates(df, keys, users="user_id")
 
     def rows_of(piece: DataFrame, specs: list[Column]) -> DataFrame:
         return piece.select(F.explode(F.array(*specs)).alias("r")).select("r.*")
@@ -251,16 +237,18 @@ def quality_report(df: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS)) -> D
     for r in REVENUE_COLUMNS:
         scalar_rows.append(_row("revenue", r, count=c(f"pos__{r}"), amount=c(f"rev__{r}")))
     report = rows_of(one, scalar_rows).filter(~((c("section") == "nulls") & (c("count") == 0)))
-    report = report.unionByName(rows_of(users, [_row("overview", "distinct_users", count=c("distinct_users"))]))
-    for piece, m in [(key_dups, "key_duplicates"), (row_dups, "row_duplicates")]:
-        report = report.unionByName(rows_of(piece, [_row("quality", m, count=c(m), flagged=c(m) > 0)]))
+    report = report.unionByName(rows_of(repeats, [
+        _row("overview", "distinct_users", count=c("distinct_users")),
+        *(_row("quality", m, count=c(m), flagged=c(m) > 0) for m in ("key_duplicates", "row_duplicates")),
+    ]))
 
     per_platform = distinct_values(df, "platform")
     total = F.sum("rows").over(Window.partitionBy())
     shares = per_platform.withColumn("_total", total).filter(c("platform").isNotNull())
     share_rows = rows_of(shares, [_row("platform", "share", item=c("platform"), count=c("rows"),
                                        amount=ratio(count_decimal(c("rows") * 100), count_decimal("_total"), 1))])
-    n_values = rows_of(per_platform.agg(F.count(F.lit(1)).alias("n")),
+    # Counting by ``rows`` asks for the same columns as the shares do, so both read one shuffle.
+    n_values = rows_of(per_platform.agg(F.count("rows").alias("n")),
                        [_row("platform", "distinct_values", count=c("n"))])
     return report.unionByName(n_values).unionByName(share_rows)
 
@@ -300,19 +288,21 @@ def duplicate_key_groups(raw: DataFrame, staged: DataFrame, keys: Sequence[str]
     countries as stored, and the revenue that de-duplication discards (all rows'
     revenue, NULL as 0, minus the kept row's). ``staged`` is the staging of
     ``raw``; both sides are partitioned by the key, so the join adds no shuffle.
+    Equal rows are reduced first; a key then gathers only its spellings.
     """
     raw = nan_as_null(raw)
     keys = list(keys)
     cols = raw.columns
     nonnull = raw.filter(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
+    distinct = nonnull.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"), F.sum(_revenue_or_zero()).alias("_rev"))
     groups = (
-        nonnull.groupBy(*keys)
+        distinct.groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*cols)).alias("distinct_rows"),
-            F.count_distinct("platform").alias("platforms"),
-            F.count_distinct("country").alias("countries"),
-            F.sum(_revenue_or_zero()).alias("_raw_rev"),
+            F.sum("_n").alias("rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.size(F.collect_set("platform")).cast("bigint").alias("platforms"),
+            F.size(F.collect_set("country")).cast("bigint").alias("countries"),
+            F.sum("_rev").alias("_raw_rev"),
         )
         .filter(F.col("rows") > 1)
     )

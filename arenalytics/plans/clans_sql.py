@@ -72,6 +72,11 @@ LIST_CLANS_NEWEST_FIRST_SQL = (
     "FROM clan_registry ORDER BY rank"
 )
 
+CLAN_NAME_DUPLICATES_SQL = """
+SELECT lower(name) AS name, count(*) AS clans, count(DISTINCT name) AS spellings,
+       arg_min(id, (created_at, id)) AS first_id, min(created_at) AS first_created_at
+FROM clan_registry WHERE name IS NOT NULL GROUP BY lower(name) HAVING count(*) > 1"""
+
 CLAN_REGISTRY_CONSTRAINTS_SQL = (
     "SELECT check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM (\n"
     "SELECT 'unique' AS check_name, 'id' AS column_name,\n"

@@ -14,6 +14,7 @@ from arenalytics.operators import clans, loading
 from arenalytics.session import input_tag, workspace
 from arenalytics.sources.tables import has_table, read_table, table_path
 from arenalytics.streaming import clans as clan_streams
+from arenalytics.streaming import exports as export_streams
 from arenalytics.streaming import player_days as day_streams
 from arenalytics.streaming.sources import run_until_caught_up, table_files
 
@@ -51,6 +52,15 @@ def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_streams.read_quality_counters(spark, f"{w}/counters")
 
 
+def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows of all activity files whose lines have streamed in so far."""
+    w = _work(spark, data_dir, "stream_exports")
+    source, glob = table_files(spark, table_path(data_dir, "export_lines"))
+    q = export_streams.start_line_ingest(spark, source, f"{w}/raw_player_days", f"{w}/checkpoint", glob=glob)
+    run_until_caught_up(q)
+    return export_streams.read_ingested(spark, f"{w}/raw_player_days")
+
+
 def _registry_copy(spark: SparkSession, data_dir: str, w: str) -> str:
     path = f"{w}/clan_registry"
     if not has_table(spark, path):

@@ -153,6 +153,27 @@ def test_export_stream_waits_for_files(spark, tmp_path):
     assert [(r.user_id, r.country) for r in rows] == [("u1", "TR")]
 
 
+def test_line_stream_waits_for_headers(spark, tmp_path):
+    """Lines of an activity file count once, whichever batch brings its header."""
+    from arenalytics.streaming import exports as export_streams
+
+    lines = [  # made-up activity files: one table file per entry
+        [("landing/a.csv.gz", 2, "u1,2024-02-01"), ("landing/old/x.csv.gz", 1, "user_id,event_date")],
+        [("landing/b.csv.gz", 1, "event_date,user_id"), ("landing/b.csv.gz", 2, "2024-02-02,u2")],
+        [("landing/a.csv.gz", 1, "user_id,event_date"), ("landing/a.csv.gz", 3, "u3,2024-02-03")],
+        [("landing/b.csv.gz", 3, "2024-02-04,u4"), ("landing/never.csv.gz", 2, "u5,2024-02-05")],
+    ]
+    src, raw = str(tmp_path / "lines"), str(tmp_path / "raw")
+    os.makedirs(src)
+    assert export_streams.read_ingested(spark, raw).count() == 0
+    for rows in lines:
+        spark.createDataFrame(rows, export_streams.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        run_until_caught_up(export_streams.start_line_ingest(spark, src, raw, str(tmp_path / "ck"), max_files=1))
+    run_until_caught_up(export_streams.start_line_ingest(spark, src, raw, str(tmp_path / "ck")))
+    got = sorted((r.user_id, r.event_date.day) for r in export_streams.read_ingested(spark, raw).collect())
+    assert got == [("u1", 1), ("u2", 2), ("u3", 3), ("u4", 4)]
+
+
 @pytest.mark.parametrize("buckets", [1, 5])
 def test_incremental_mart_with_buckets_equals_batch(spark, tmp_path, buckets):
     src, w = str(tmp_path / "src"), str(tmp_path / "w")
