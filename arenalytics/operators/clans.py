@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from arenalytics.functions.clan_ids import canonical_clan_id
 from arenalytics.functions.patterns import (
-    MIN_TERM_LENGTH, anchor_gram, like_pattern, literal_runs, lower_each, name_grams, plain_needle,
+    MIN_TERM_LENGTH, anchor_grams, like_pattern, literal_runs, lower_each, name_grams, plain_needle,
 )
 from arenalytics.functions.ranking import global_positions, ranks_within
 from arenalytics.functions.text import strip
@@ -159,21 +159,6 @@ def region_reason(region: Column, region_type: Column | None = None) -> Column:
     )
 
 
-def validate_clan_name(requests: DataFrame, col: str = "name") -> DataFrame:
-    """Add ``name_reason`` and replace ``col`` by its stored (stripped) form when valid."""
-    reason = name_reason(F.col(col))
-    return requests.withColumn("name_reason", reason).withColumn(
-        col, F.when(F.col("name_reason").isNull(), strip(col)))
-
-
-def validate_clan_region(requests: DataFrame, col: str = "region") -> DataFrame:
-    """Add ``region_reason`` and replace ``col`` by its stored form (stripped,
-    upper-cased, possibly empty) when valid."""
-    reason = region_reason(F.col(col))
-    return requests.withColumn("region_reason", reason).withColumn(
-        col, F.when(F.col("region_reason").isNull(), F.upper(strip(col))))
-
-
 def validate_clan_requests(requests: DataFrame) -> DataFrame:
     """Verdict per distinct request_id: valid, reason, and the name and region as stored.
 
@@ -381,10 +366,6 @@ def shared_names(clans: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- search
 
-def _name_index(clans: DataFrame) -> DataFrame:
-    return clans.select(*CLAN_COLUMNS, F.explode(name_grams(F.col("name"))).alias("_gram"))
-
-
 def search_clans(terms: DataFrame, clans: DataFrame, mode: str = "like",
                  term_col: str = "arg") -> DataFrame:
     """Match each search request against clan names, newest first.
@@ -394,27 +375,28 @@ def search_clans(terms: DataFrame, clans: DataFrame, mode: str = "like",
     rejected (no rows). Output: request_id, rank (1.. newest first per
     request), and the clan's columns.
 
-    Instead of testing every term against every name, each term is joined to a
-    name index on one short text that any matching name must contain (its
-    longest literal stretch, up to three characters), then verified exactly.
+    Instead of testing every term against every name, each different term is joined once to an index of names, on
+    one short text that any matching name must contain (its longest literal stretch, up to three characters), then
+    verified exactly. The index holds ids and names only; clans are fetched for the matches.
     """
-    term = F.col(term_col)
-    ok = terms.filter(F.length(term) >= MIN_TERM_LENGTH)
+    asked = terms.filter(F.length(term_col) >= MIN_TERM_LENGTH).select("request_id", F.col(term_col).alias("_term"))
+    term, name = F.col("_term"), F.col("_name")
     if mode == "like":
-        keyed = ok.select("request_id", like_pattern(term).alias("_pattern"),
-                          plain_needle(term).alias("_needle"),
-                          anchor_gram(literal_runs(term)).alias("_gram"))
-        lname = lower_each(F.col("name"))
-        matches = F.when(F.col("_needle").isNotNull(), lname.contains(F.col("_needle"))).otherwise(
-            F.like(lname, F.col("_pattern"), F.lit("\\")))
+        anchors = anchor_grams(literal_runs(term))
+        needle, pattern = plain_needle(term), like_pattern(term)
+        matches = F.when(F.col("_needle").isNotNull(), name.contains(F.col("_needle"))).otherwise(
+            F.like(name, F.col("_pattern"), F.lit("\\")))
     elif mode == "literal":
-        keyed = ok.select("request_id", lower_each(term).alias("_pattern"),
-                          F.substr(lower_each(term), F.lit(1), F.lit(3)).alias("_gram"))
-        matches = lower_each(F.col("name")).contains(F.col("_pattern"))
+        anchors = anchor_grams(F.array(lower_each(term)))
+        needle, pattern = lower_each(term), F.lit(None).cast("string")
+        matches = name.contains(F.col("_needle"))
     else:
         raise ValueError(f"unknown search mode {mode!r}")
-    candidates = keyed.join(_name_index(clans), "_gram").filter(matches)
-    hits = candidates.select("request_id", *CLAN_COLUMNS)
+    keyed = asked.select("_term").distinct().select(
+        "_term", needle.alias("_needle"), pattern.alias("_pattern"), F.explode(anchors).alias("_gram"))
+    index = clans.select("id", lower_each(F.col("name")).alias("_name"), F.explode(name_grams(F.col("name"))).alias("_gram"))
+    found = keyed.join(index, "_gram").filter(matches).select("_term", "id")
+    hits = found.join(asked, "_term").join(clans.select(*CLAN_COLUMNS), "id").select("request_id", *CLAN_COLUMNS)
     ranked = ranks_within(hits, ["request_id"], newest_first(), "rank")
     return ranked.select("request_id", F.col("rank").cast("int").alias("rank"), *CLAN_COLUMNS)
 

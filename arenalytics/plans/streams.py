@@ -44,11 +44,10 @@ def stream_dau_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day data-quality counters kept up to date from streamed player-day rows."""
-    w = _work(spark, data_dir, "stream_quality")
+    w = _work(spark, data_dir, "stream_day_quality")
     source, glob = table_files(spark, table_path(data_dir, "player_days"))
-    q = day_streams.start_quality_counters(spark, source, f"{w}/per_player", f"{w}/counters",
-                                           f"{w}/checkpoint", glob=glob)
-    run_until_caught_up(q)
+    for q in day_streams.start_quality_counters(spark, source, f"{w}/counters", f"{w}/checkpoint", glob=glob):
+        run_until_caught_up(q)
     return day_streams.read_quality_counters(spark, f"{w}/counters")
 
 

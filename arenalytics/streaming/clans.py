@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,9 +40,10 @@ def start_clan_intake(
     return _trigger(writer, once).start()
 
 
-def id_bucket(buckets: int) -> F.Column:
-    """The state bucket of a canonical clan id; invalid ids share bucket -1."""
-    return F.coalesce(F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)), F.lit(-1)).cast("int")
+def id_bucket(buckets: int, *otherwise: str) -> Column:
+    """The state bucket of a canonical clan id. Calls with an invalid id are spread by the column ``otherwise``."""
+    key = F.coalesce(F.col("id"), *[F.col(c).cast("string") for c in otherwise])
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def _bucket_count(spark: SparkSession, layout_path: str, wanted: int | None) -> int:
@@ -79,7 +80,7 @@ def start_clan_ops_replay(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         calls = clans.parse_clan_ids(batch.filter(F.col("op").isin("get", "delete")))
-        calls = calls.withColumn("id_bucket", id_bucket(buckets)).persist()
+        calls = calls.withColumn("id_bucket", id_bucket(buckets, "request_id")).persist()
         touched = [r[0] for r in calls.select("id_bucket").distinct().collect()]
         if not touched:
             calls.unpersist()
@@ -94,7 +95,7 @@ def start_clan_ops_replay(
         log = spark.read.parquet(log_path).filter(in_touched)
         begin = spark.read.parquet(start).filter(in_touched).select(*CLAN_COLUMNS)
         answers, survivors = clans.replay_calls(log, begin)
-        answers = answers.withColumn("id_bucket", id_bucket(buckets))
+        answers = answers.withColumn("id_bucket", id_bucket(buckets, "request_id"))
         overwrite_partitions(answers.select("request_id", "op", "status", "id", "requested_at", "id_bucket"),
                              answers_path, ["id_bucket"])
         # One marker row per touched bucket, so a bucket whose clans were all

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from arenalytics.functions.numeric import nan_to_null
 from arenalytics.operators import loading
 from arenalytics.schemas import ACTIVITY_SCHEMA, DOUBLE_COLUMNS, NUMERIC_COLUMNS
-from arenalytics.sources.tables import finish_replacements, has_table, overwrite_partitions
 from arenalytics.streaming.sources import parquet_stream
 
 
@@ -57,8 +56,9 @@ def start_dau_trend(
 
     Uses Spark's own state: repeats of a (player, day) are dropped, then days
     are counted. A row counts however late it comes, so the state holds every
-    (player, day) seen: use the RocksDB state store for long histories. The whole per-day table is rewritten each batch (complete
-    mode; one row per day), which makes replays harmless.
+    (player, day) seen: use the RocksDB state store for long histories. The
+    whole per-day table is rewritten each batch (complete mode; one row per
+    day), which makes replays harmless.
     """
     rows = parquet_stream(spark, source, ACTIVITY_SCHEMA, glob, max_files)
     keyed = rows.filter(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
@@ -78,79 +78,49 @@ def read_dau_trend(spark: SparkSession, trend_path: str) -> DataFrame:
     return spark.read.schema("event_date date, dau bigint").parquet(trend_path).orderBy("event_date")
 
 
-QUALITY_SCHEMA = ("event_date date, raw_rows bigint, null_user_rows bigint, key_duplicates bigint, "
-                  "ended_over_started bigint, negative_cells bigint")
-_KEYED_SCHEMA = ("user_id string, rows bigint, ended_over_started bigint, negative_cells bigint, "
-                 "event_date date")
+SUMS_SCHEMA = ("event_date date, raw_rows bigint, null_user_rows bigint, ended_over_started bigint, "
+               "negative_cells bigint")
+KEYS_SCHEMA = "event_date date, keys bigint"
 
 
 def start_quality_counters(
-    spark: SparkSession, source: str, keyed_path: str, counters_path: str, checkpoint: str,
+    spark: SparkSession, source: str, root: str, checkpoint: str,
     glob: str = "*.parquet", max_files: int | None = None, once: bool = True,
-) -> StreamingQuery:
-    """Running data-quality counters per activity day (NULL day a value of its own).
+) -> list[StreamingQuery]:
+    """Running data-quality counters per activity day (NULL day a value of its own), in two streams.
 
-    Spark's streaming aggregation keeps per (day, player) counts in its state
-    store, with exactly-once progress; each batch emits the groups it changed
-    with their full values. Those absolute values replace the stored rows of
-    the touched days in a day-partitioned table, and the per-day counters of
-    those days are recomputed from it, so replays write the same values.
+    One adds up rows per day, the other counts the distinct (player, day) keys; their difference is the repeated
+    keys. Spark keeps both in its state, with exactly-once progress. Each batch rewrites one row per day, however
+    many rows came before. The distinct keys need state for each: use the RocksDB state store for long histories.
     """
     rows = parquet_stream(spark, source, ACTIVITY_SCHEMA, glob, max_files)
     rows = rows.withColumns({c: nan_to_null(c) for c in DOUBLE_COLUMNS})
-    neg = sum((F.coalesce(F.col(c) < 0, F.lit(False)).cast("int") for c in NUMERIC_COLUMNS), F.lit(0))
-    eos = F.coalesce(F.col("match_end_count") > F.col("match_start_count"), F.lit(False)).cast("int")
-    per_key = rows.groupBy("event_date", "user_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(eos).cast("bigint").alias("ended_over_started"),
-        F.sum(neg).cast("bigint").alias("negative_cells"),
+    negative = sum((F.coalesce(F.col(c) < 0, F.lit(False)).cast("int") for c in NUMERIC_COLUMNS), F.lit(0))
+    sums = rows.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("user_id").isNull()).alias("null_user_rows"),
+        F.count_if(F.col("match_end_count") > F.col("match_start_count")).alias("ended_over_started"),
+        F.sum(negative).cast("bigint").alias("negative_cells"),
     )
+    known = rows.filter(F.col("user_id").isNotNull()).dropDuplicates(["user_id", "event_date"])
+    keys = known.groupBy("event_date").agg(F.count(F.lit(1)).alias("keys"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        days = [r[0] for r in batch.select("event_date").distinct().collect()]
-        if not days:
-            batch.unpersist()
-            return
-        in_days = F.col("event_date").isin([d for d in days if d is not None])
-        if None in days:
-            in_days = in_days | F.col("event_date").isNull()
-        updated = batch.select("user_id", "rows", "ended_over_started", "negative_cells", "event_date")
-        finish_replacements(spark, keyed_path, ["event_date"])
-        if has_table(spark, keyed_path):
-            stored = spark.read.schema(_KEYED_SCHEMA).parquet(keyed_path).filter(in_days)
-            kept = stored.join(updated.select("event_date", "user_id"),
-                               [stored.event_date.eqNullSafe(updated.event_date),
-                                stored.user_id.eqNullSafe(updated.user_id)], "left_anti")
-            merged = kept.unionByName(updated)
-        else:
-            merged = updated
-        scratch = loading.scratch_path(keyed_path)
-        merged.write.mode("overwrite").partitionBy("event_date").parquet(scratch)
-        fresh = spark.read.schema(_KEYED_SCHEMA).parquet(scratch)
-        overwrite_partitions(fresh, keyed_path, ["event_date"])
-        counters = quality_from_keyed(fresh)
-        overwrite_partitions(counters.select(*[c for c in counters.columns if c != "event_date"], "event_date"),
-                             counters_path, ["event_date"])
-        loading.remove_own_folder(spark, scratch)
-        batch.unpersist()
-
-    writer = per_key.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _trigger(writer, once).start()
+    def start(table: DataFrame, name: str) -> StreamingQuery:
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{root}/{name}")
 
+        writer = table.writeStream.outputMode("complete").foreachBatch(apply)
+        return _trigger(writer.option("checkpointLocation", f"{checkpoint}/{name}"), once).start()
 
-def quality_from_keyed(keyed: DataFrame) -> DataFrame:
-    """Per-day counters from per (day, player) counts."""
-    has_user = F.col("user_id").isNotNull()
-    return keyed.groupBy("event_date").agg(
-        F.sum("rows").alias("raw_rows"),
-        F.coalesce(F.sum(F.when(~has_user, F.col("rows"))), F.lit(0)).alias("null_user_rows"),
-        F.coalesce(F.sum(F.when(has_user, F.col("rows") - 1)), F.lit(0)).alias("key_duplicates"),
-        F.sum("ended_over_started").alias("ended_over_started"),
-        F.sum("negative_cells").alias("negative_cells"),
-    )
+    return [start(sums, "sums"), start(keys, "keys")]
 
 
-def read_quality_counters(spark: SparkSession, counters_path: str) -> DataFrame:
-    cols = [c.strip().split(" ")[0] for c in QUALITY_SCHEMA.split(",")]
-    return spark.read.schema(QUALITY_SCHEMA).parquet(counters_path).select(*cols)
+def read_quality_counters(spark: SparkSession, root: str) -> DataFrame:
+    """event_date, raw_rows, null_user_rows, key_duplicates, ended_over_started and negative_cells per day."""
+    sums = spark.read.schema(SUMS_SCHEMA).parquet(f"{root}/sums")
+    keys = spark.read.schema(KEYS_SCHEMA).parquet(f"{root}/keys").withColumnRenamed("event_date", "_day")
+    repeats = F.col("raw_rows") - F.col("null_user_rows") - F.coalesce("keys", F.lit(0))
+    return sums.join(keys, F.col("event_date").eqNullSafe(F.col("_day")), "left").select(
+        "event_date", "raw_rows", "null_user_rows", repeats.alias("key_duplicates"), "ended_over_started",
+        "negative_cells",
+    )

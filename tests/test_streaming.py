@@ -82,7 +82,8 @@ def test_stream_dau_and_quality_counters(spark, tmp_path, per_file):
     run_until_caught_up(day_streams.start_dau_trend(spark, src, f"{w}/dau", f"{w}/c1", max_files=1))
     dau = {r.event_date: r.dau for r in day_streams.read_dau_trend(spark, f"{w}/dau").collect()}
     assert dau == {D(2024, 2, 1): 2, D(2024, 2, 2): 2, D(2024, 2, 10): 1}
-    run_until_caught_up(day_streams.start_quality_counters(spark, src, f"{w}/k", f"{w}/q", f"{w}/c2", max_files=1))
+    for query in day_streams.start_quality_counters(spark, src, f"{w}/q", f"{w}/c2", max_files=1):
+        run_until_caught_up(query)
     q = {r.event_date: tuple(r)[1:] for r in day_streams.read_quality_counters(spark, f"{w}/q").collect()}
     # (raw_rows, null_user_rows, key_duplicates, ended_over_started, negative_cells)
     assert q[D(2024, 2, 1)] == (4, 0, 2, 0, 0)
