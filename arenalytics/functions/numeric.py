@@ -25,10 +25,6 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(money(c))
 
 
-def to_double(c: Column | str) -> Column:
-    return _col(c).cast("double")
-
-
 def count_decimal(c: Column | str) -> Column:
     """An integer count as a decimal, ready for exact division."""
     return _col(c).cast("decimal(20,0)")

@@ -415,9 +415,3 @@ def search_clan_names(clans: DataFrame, term: str, mode: str = "like") -> DataFr
 
 def clan_ops_of(ops: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return ops.filter(F.col("op").isin(list(kinds)))
-
-
-def get_clan(clans: DataFrame, clan_id: str) -> DataFrame:
-    """The clan with ``clan_id`` (any accepted spelling): zero or one row."""
-    lit = F.lit(clan_id)
-    return clans.filter(F.col("id") == canonical_clan_id(lit)).select(*CLAN_COLUMNS).limit(1)

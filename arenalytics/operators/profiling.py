@@ -61,6 +61,15 @@ def null_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def column_fill(df: DataFrame, relation: str) -> DataFrame:
+    """Per column of ``df``: relation, column_name, row_count and filled_count, the rows where it is not NULL."""
+    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    counts = numbered.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(c).alias(c) for c in numbered.columns])
+    rows = [F.struct(F.lit(relation).alias("relation"), F.lit(name).alias("column_name"), "row_count",
+                     F.col(f"c{i}").alias("filled_count")) for i, name in enumerate(df.columns)]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def blank_count(df: DataFrame, col: str = "country") -> DataFrame:
     """Rows whose ``col`` is NULL, empty or only white space."""
     return df.agg(_count_if(is_blank(F.col(col))).alias("blank_countries"))

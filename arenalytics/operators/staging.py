@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalytics.functions.text import normalize_country, normalize_platform
-from arenalytics.schemas import ACTIVITY_COLUMNS, ACTIVITY_FIELDS, KEY_COLUMNS
+from arenalytics.schemas import ACTIVITY_FIELDS, KEY_COLUMNS
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS)) -> DataFrame:
@@ -32,19 +32,6 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS)) -> D
     return df.filter(cond) if cond is not None else df
 
 
-def cast_dates(df: DataFrame, cols: Sequence[str] = ("event_date", "install_date")) -> DataFrame:
-    """Cast date columns to DATE (ANSI: unparsable text fails the job)."""
-    return df.withColumns({c: F.col(c).cast("date") for c in cols if c in df.columns})
-
-
-def parse_dates(df: DataFrame, cols: Sequence[str] = ("event_date", "install_date"),
-                fmt: str | None = None) -> DataFrame:
-    """Text to DATE, dropping any time part. ISO text unless ``fmt`` is given;
-    text that does not parse fails the job (ANSI mode)."""
-    conv = (lambda c: F.to_date(F.col(c), fmt)) if fmt else (lambda c: F.col(c).cast("date"))
-    return df.withColumns({c: conv(c) for c in cols if c in df.columns})
-
-
 def conform_activity(df: DataFrame) -> DataFrame:
     """Project to the 14 activity columns with their canonical types.
 
@@ -91,11 +78,6 @@ def clean_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_user_daily(raw: DataFrame) -> DataFrame:
-    """Alias of ``stage_player_days``."""
-    return stage_player_days(raw)
-
-
 def stage_player_days(raw: DataFrame) -> DataFrame:
     """Clean and de-duplicate raw player-day rows: one row per (user_id, event_date).
 
@@ -117,11 +99,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def staged_view(spark: SparkSession, raw: DataFrame, name: str = "stg_player_days") -> DataFrame:
     """Publish the staging of ``raw`` as a view named ``name`` and return it."""
     return publish_view(stage_player_days(raw), name)
-
-
-def best_row_order() -> list[Column]:
-    """The staging rank as a list of sort columns (best row first)."""
-    ranking = ["total_session_duration"] + [
-        c for c in ACTIVITY_COLUMNS if c not in KEY_COLUMNS and c != "total_session_duration"
-    ]
-    return [F.col(c).desc_nulls_last() for c in ranking]

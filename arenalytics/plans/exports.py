@@ -15,7 +15,7 @@ from arenalytics.plans import pipeline
 from arenalytics.schemas import ACTIVITY_COLUMNS
 from arenalytics.session import input_tag, tables_tag, workspace
 from arenalytics.sources import drop_folder
-from arenalytics.sources.tables import has_table, materialize, read_table, table_path
+from arenalytics.sources.tables import exact_column_names, has_table, materialize, read_table, table_path
 
 
 def drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +113,14 @@ def run_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.daily_build(records, _work(spark, data_dir, "daily_build"))
 
 
+def build_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drop files into a named source table, build view and mart from it by name, and describe all three."""
+    with exact_column_names(spark):
+        lines = drop_folder.require_files(drop_folder.qualifying_lines(drop_lines(spark, data_dir)))
+        records = drop_folder.parse_records(lines, keep_extra=True, exact_names=True)
+        return pipeline.named_build(records, _work(spark, data_dir, "named_tables"))
+
+
 def full_rebuild_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart over player days and drop files together, built from scratch."""
     old = read_table(spark, data_dir, "player_days")

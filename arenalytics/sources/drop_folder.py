@@ -205,6 +205,7 @@ def parse_records(
     lines: DataFrame,
     null_tokens: Sequence[str] = tuple(NULL_TOKENS),
     keep_extra: bool = False,
+    exact_names: bool = False,
 ) -> DataFrame:
     """Typed activity rows from the record lines of the files in ``lines``.
 
@@ -214,7 +215,8 @@ def parse_records(
     kept exactly. Dates are ISO (a time part is dropped) and counts integers
     (``3.0`` reads as 3); any other text in a date or count column fails the
     job. With ``keep_extra``, header names beyond the 14 activity columns are
-    kept as text columns after them.
+    kept as text columns after them. Names that differ only in letter case get
+    a number; ``exact_names`` keeps them, for case-sensitive sessions.
     """
     heads = file_headers(lines).withColumn("header", F.transform("header", _unquote))
     width, names = _distinct_names(heads)
@@ -236,7 +238,7 @@ def parse_records(
         return null_if_token(raw, null_tokens)
 
     typed = [_typed(cell(n), t).alias(n) for n, t in ACTIVITY_FIELDS]
-    return joined.select(*typed, *[cell(n).alias(own) for n, own in zip(extra, _column_names(extra))])
+    return joined.select(*typed, *[cell(n).alias(own) for n, own in zip(extra, extra if exact_names else _column_names(extra))])
 
 
 def read_csv_gz(

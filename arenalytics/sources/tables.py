@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -122,9 +123,21 @@ def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def publish_table(df: DataFrame, path: str) -> DataFrame:
-    """Rebuild the table at ``path`` in full from ``df`` and return the stored table."""
-    return write_table(df, path)
+def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Replace the catalog table ``name``, stored at ``path``, by ``df`` and return it, read back by its name."""
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+@contextmanager
+def exact_column_names(spark: SparkSession) -> Iterator[None]:
+    """Tell columns apart whose names differ only in letter case, while the block runs."""
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
 
 
 def materialize(df: DataFrame) -> DataFrame:
