@@ -23,7 +23,7 @@ SEPARATORS = wa.separators(bytes(b for b in range(128) if not (48 <= b <= 57 or
 #: Benchmark windows, with their items, up to which they are sent to every task.
 BROADCAST_ENTRIES = 500_000
 
-_RUNS = "id long, version long, size int, fingerprint long, start int, windows array<long>"
+_RUNS = "version long, size int, fingerprint long, start int, windows array<long>"
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -39,7 +39,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
     tests = _windows(benchmark.withColumnRenamed("item_id", "id"), window, [window], items=True)
     tests = tests.select("id", "size", "fingerprint", F.explode("windows").alias("window"))
     tests = materialize(
-        tests.groupBy("size", "fingerprint", "window").agg(F.collect_set(F.col("id").cast("string")).alias("items"))
+        tests.groupBy("size", "fingerprint", "window").agg(F.collect_set("id").alias("items"))
     )
     sizes = [r.size for r in tests.select("size").distinct().collect()]
     entries = tests.agg(F.sum(1 + F.size("items"))).first()[0] or 0
@@ -68,7 +68,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
 
 
 def _windows(texts: DataFrame, window: int, sizes: list[int], items: bool) -> DataFrame:
-    """Fingerprints of the column ``text`` with the windows each stands for, as ``_RUNS``.
+    """Fingerprints of the column ``text`` with the windows each stands for: ``id`` and ``_RUNS``.
 
     Windows have the lengths ``sizes``. For ``items``, texts shorter than ``window`` are one window, and there
     is no row for the text itself.
@@ -93,8 +93,9 @@ def _windows(texts: DataFrame, window: int, sizes: list[int], items: bool) -> Da
                     first = start[bounds[:-1]] - words.first[row]
                     yield _runs_batch(ids, version, row, size, first, mark[bounds[:-1]], (key, bounds))
 
-    cast = texts.select(F.col("id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    return cast.mapInArrow(run, _RUNS)
+    kind = "string" if items else "long"
+    cast = texts.select(F.col("id").cast(kind).alias("id"), F.col("text").cast("string").alias("text"))
+    return cast.mapInArrow(run, f"id {kind}, {_RUNS}")
 
 
 def _row_hashes(words: wa.Words) -> np.ndarray:
