@@ -145,11 +145,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage in one job (an RDD checkpoint computes its input
     twice). The table goes to the cluster's shared checkpoint folder, or to the
-    work folder (see ``arenalytics.session.workspace``) when none is set.
+    work folder (see ``arenalytics.session.workspace``) when none is set. It is
+    deleted when the application ends.
     """
     spark = df.sparkSession
     name = f"arenalytics-materialized-{uuid.uuid4().hex}"
     ckpt = spark.sparkContext.getCheckpointDir()
     path = f"{ckpt.rstrip('/')}/{name}" if ckpt else workspace(spark, name)
     df.write.mode("overwrite").parquet(path)
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(stored)
     return spark.read.parquet(path)
