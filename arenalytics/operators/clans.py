@@ -263,43 +263,45 @@ def get_clans(requests: DataFrame, clans: DataFrame) -> DataFrame:
     return found.select("request_id", "arg", status.alias("status"), "id", "name", "region", "created_at")
 
 
-def _call_order(prefix: str = "") -> Column:
-    return F.struct(F.col(f"{prefix}requested_at").alias("t"), F.col(f"{prefix}request_id").alias("r"))
+def _call_order() -> Column:
+    return F.struct(F.col("requested_at").alias("t"), F.col("request_id").alias("r"))
 
 
-def replay_calls(calls: DataFrame, clans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replay get and delete calls in (requested_at, request_id) order.
+def first_deletes(calls: DataFrame) -> DataFrame:
+    """``id`` of every clan that ``calls`` (with canonical ids) delete, and when: ``gone``, in call order."""
+    deletes = calls.filter((F.col("op") == "delete") & F.col("id").isNotNull())
+    return deletes.groupBy("id").agg(F.min(_call_order()).alias("gone"))
 
-    Returns (answers, survivors). A delete removes its clan if present at that
-    moment ('deleted'), else 'not_found'; a get is 'found' while the clan is
-    present. Per id only the first delete of a present clan matters, so the
-    replay is an aggregate per id plus a join, not a sequential loop: a get is
-    'found' when its clan exists and the call precedes that first delete.
+
+def answer_calls(calls: DataFrame, clans: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The status of each call, given the clans at the start and the first delete of those that go.
+
+    A get is 'found' while its clan is there, and the first delete is 'deleted'; all later calls find nothing.
     """
-    reqs = parse_clan_ids(calls)
-    present = clans.select("id").withColumn("_present", F.lit(True))
-    with_state = _join_by_id(reqs, present).withColumn(
-        "_present", F.coalesce(F.col("_present"), F.lit(False))
-    )
-    first_delete = (
-        with_state.filter((F.col("op") == "delete") & F.col("_present"))
-        .groupBy("id")
-        .agg(F.min(_call_order()).alias("_gone"))
-    )
-    joined = _join_by_id(with_state, first_delete)
-    me = _call_order()
-    gone = F.col("_gone")
+    gone, me = F.col("gone"), _call_order()
+    known = clans.select("id").join(deletes, "id", "left").withColumn("present", F.lit(True))
     status = (
-        F.when(~F.col("valid"), "invalid_id")
-        .when(~F.col("_present"), "not_found")
+        F.when(F.col("id").isNull(), "invalid_id")
+        .when(F.col("present").isNull(), "not_found")
         .when(F.col("op") == "delete", F.when(me == gone, "deleted").otherwise("not_found"))
         .when(gone.isNull() | (me < gone), "found")
         .otherwise("not_found")
     )
-    answers = joined.select("request_id", "op", status.alias("status"), "id", "requested_at")
-    deleted = first_delete.select("id")
-    survivors = clans.join(deleted, "id", "left_anti").select(*CLAN_COLUMNS)
-    return answers, survivors
+    return _join_by_id(calls, known).select("request_id", "op", status.alias("status"), "id", "requested_at")
+
+
+def replay_calls(calls: DataFrame, clans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replay get and delete calls in (requested_at, request_id) order.
+
+    Returns (answers, survivors). A delete removes its clan if present at that
+    moment ('deleted'), else 'not_found'; a get is 'found' while the clan is
+    present. Per id only the first delete matters, so the replay is an
+    aggregate per id plus a join, not a sequential loop.
+    """
+    reqs = parse_clan_ids(calls)
+    deletes = first_deletes(reqs)
+    survivors = clans.join(deletes, "id", "left_anti").select(*CLAN_COLUMNS)
+    return answer_calls(reqs, clans, deletes), survivors
 
 
 def delete_clans(deletes: DataFrame, clans: DataFrame) -> tuple[DataFrame, DataFrame]:

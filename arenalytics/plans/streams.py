@@ -82,7 +82,7 @@ def stream_clan_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clan_ops_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Get and delete calls answered in call order as they stream in."""
-    w = _work(spark, data_dir, "stream_replay")
+    w = _work(spark, data_dir, "stream_clan_calls")
     registry = _registry_copy(spark, data_dir, w)
     source, glob = table_files(spark, table_path(data_dir, "clan_ops"))
     q = clan_streams.start_clan_ops_replay(spark, source, registry, f"{w}/state", f"{w}/checkpoint",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from arenalytics.streaming.sources import parquet_stream
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string"
 OPS_SCHEMA = "request_id bigint, requested_at timestamp, op string, arg string"
+DELETES_SCHEMA = "id string, gone struct<t timestamp, r bigint>"
 
 
 def _trigger(writer, once: bool):
@@ -40,89 +41,47 @@ def start_clan_intake(
     return _trigger(writer, once).start()
 
 
-def id_bucket(buckets: int, *otherwise: str) -> Column:
-    """The state bucket of a canonical clan id. Calls with an invalid id are spread by the column ``otherwise``."""
-    key = F.coalesce(F.col("id"), *[F.col(c).cast("string") for c in otherwise])
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _bucket_count(spark: SparkSession, layout_path: str, wanted: int | None) -> int:
-    """The bucket count stored with the state, written on the first run."""
-    if has_table(spark, layout_path):
-        return int(spark.read.parquet(layout_path).first()["buckets"])
-    n = wanted or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.createDataFrame([(n,)], "buckets int").write.mode("overwrite").parquet(layout_path)
-    return n
-
-
 def start_clan_ops_replay(
     spark: SparkSession, source: str, registry_path: str, state_root: str, checkpoint: str,
-    buckets: int | None = None, glob: str = "*.parquet", max_files: int | None = None, once: bool = True,
+    glob: str = "*.parquet", max_files: int | None = None, once: bool = True,
 ) -> StreamingQuery:
     """Answer get and delete calls in call order as they stream in.
 
-    Calls are logged by id bucket (a call already logged is skipped, so a
-    replayed batch applies nothing twice). Since a call's answer depends only
-    on earlier calls for the same id, each batch replays just the buckets it
-    touched, from the log and the starting registry, and rewrites those buckets
-    of the answers and of the registry state. Calls arriving out of order are
-    therefore answered as if they had come in (requested_at, request_id) order.
-    ``buckets`` defaults to the session's shuffle partition count and is fixed
-    by the first run (it is part of the stored layout).
+    A call's answer depends only on the first delete of its clan. Each batch therefore stores its own calls and,
+    per clan, its first delete; what it writes doesn't grow with the history. The registry's state is the
+    registry at the start less the clans with a delete. A delete that arrives late may change earlier answers,
+    so ``read_answers`` settles them. A batch replayed after a stop replaces what it wrote before.
     """
     s = state_root.rstrip("/")
-    buckets = _bucket_count(spark, f"{s}/layout", buckets)
-    start, log_path, answers_path, state_path = f"{s}/start", f"{s}/calls", f"{s}/answers", f"{s}/registry"
-    if not has_table(spark, start):
-        reg = clans.read_clans(spark, registry_path).withColumn("id_bucket", id_bucket(buckets))
-        reg.write.mode("overwrite").partitionBy("id_bucket").parquet(start)
+    if not has_table(spark, f"{s}/start"):
+        clans.read_clans(spark, registry_path).write.mode("overwrite").parquet(f"{s}/start")
     stream = parquet_stream(spark, source, spark.createDataFrame([], OPS_SCHEMA).schema, glob, max_files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        calls = clans.parse_clan_ids(batch.filter(F.col("op").isin("get", "delete")))
-        calls = calls.withColumn("id_bucket", id_bucket(buckets, "request_id")).persist()
-        touched = [r[0] for r in calls.select("id_bucket").distinct().collect()]
-        if not touched:
-            calls.unpersist()
-            return
-        in_touched = F.col("id_bucket").isin(touched)
-        cols = ["request_id", "requested_at", "op", "arg", "id_bucket"]
-        new = calls.select(*cols).dropDuplicates(["request_id"])
-        if has_table(spark, log_path):
-            logged = spark.read.parquet(log_path).filter(in_touched).select("request_id")
-            new = new.join(logged, "request_id", "left_anti")
-        new.write.mode("append").partitionBy("id_bucket").parquet(log_path)
-        log = spark.read.parquet(log_path).filter(in_touched)
-        begin = spark.read.parquet(start).filter(in_touched).select(*CLAN_COLUMNS)
-        answers, survivors = clans.replay_calls(log, begin)
-        answers = answers.withColumn("id_bucket", id_bucket(buckets, "request_id"))
-        overwrite_partitions(answers.select("request_id", "op", "status", "id", "requested_at", "id_bucket"),
-                             answers_path, ["id_bucket"])
-        # One marker row per touched bucket, so a bucket whose clans were all
-        # deleted is still rewritten; readers skip rows without an id.
-        markers = spark.createDataFrame([(b,) for b in touched], "id_bucket int").select(
-            *[F.lit(None).cast(t).alias(c) for c, t in
-              [("id", "string"), ("name", "string"), ("region", "string"), ("created_at", "timestamp")]],
-            "id_bucket",
-        )
-        state = survivors.withColumn("id_bucket", id_bucket(buckets)).unionByName(markers)
-        overwrite_partitions(state, state_path, ["id_bucket"])
-        calls.unpersist()
+        calls = clans.parse_clan_ids(batch.filter(F.col("op").isin("get", "delete"))).drop("valid")
+        for rows, table in ((calls, "calls"), (clans.first_deletes(calls), "deletes")):
+            overwrite_partitions(rows.withColumn("batch", F.lit(batch_id).cast("long")), f"{s}/{table}", ["batch"])
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
 
 
+def _first_deletes(spark: SparkSession, state_root: str) -> DataFrame:
+    """The first delete of each clan that was there at the start, over all batches so far."""
+    s = state_root.rstrip("/")
+    deletes = spark.read.schema(DELETES_SCHEMA).parquet(f"{s}/deletes").groupBy("id").agg(F.min("gone").alias("gone"))
+    return deletes.join(spark.read.parquet(f"{s}/start").select("id"), "id", "left_semi")
+
+
 def read_answers(spark: SparkSession, state_root: str) -> DataFrame:
-    return spark.read.parquet(f"{state_root.rstrip('/')}/answers").select("request_id", "op", "status", "id")
+    """The answer to each call so far, as if calls had come in (requested_at, request_id) order."""
+    s = state_root.rstrip("/")
+    calls = spark.read.schema(f"{OPS_SCHEMA}, id string").parquet(f"{s}/calls").dropDuplicates(["request_id"])
+    answers = clans.answer_calls(calls, spark.read.parquet(f"{s}/start"), _first_deletes(spark, s))
+    return answers.select("request_id", "op", "status", "id")
 
 
 def read_registry_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """Registry after the calls applied so far (clans in untouched buckets included)."""
-    s = state_root.rstrip("/")
-    start = spark.read.parquet(f"{s}/start")
-    if not has_table(spark, f"{s}/registry"):
-        return start.select(*CLAN_COLUMNS)
-    state = spark.read.parquet(f"{s}/registry")
-    untouched = start.join(state.select("id_bucket").distinct(), "id_bucket", "left_anti")
-    return untouched.select(*CLAN_COLUMNS).unionByName(state.filter(F.col("id").isNotNull()).select(*CLAN_COLUMNS))
+    """The registry after the calls applied so far."""
+    start = spark.read.parquet(f"{state_root.rstrip('/')}/start")
+    return start.join(_first_deletes(spark, state_root), "id", "left_anti").select(*CLAN_COLUMNS)

@@ -114,11 +114,13 @@ def test_stream_replay_orders_late_calls(spark, tmp_path):
         part = [f for f in os.listdir(f"{src}/_t{i}") if f.endswith(".parquet")][0]
         os.replace(f"{src}/_t{i}/{part}", f"{src}/call_{i}.parquet")
     state = str(tmp_path / "state")
-    run_until_caught_up(clan_streams.start_clan_ops_replay(spark, src, reg_path, state, str(tmp_path / "ck"),
-                                                           buckets=4, max_files=1))
+    run_until_caught_up(clan_streams.start_clan_ops_replay(spark, src, reg_path, state, str(tmp_path / "ck"), max_files=1))
     got = {r.request_id: r.status for r in clan_streams.read_answers(spark, state).collect()}
     assert got == {1: "found", 2: "deleted", 3: "not_found", 4: "not_found", 5: "invalid_id"}
     assert clan_streams.read_registry_state(spark, state).count() == 0
+    # Each batch stored its own call only, whatever came before it.
+    stored = spark.read.parquet(f"{state}/calls").groupBy("batch").count().collect()
+    assert [r["count"] for r in stored] == [1] * len(calls)
 
 
 def test_stream_intake_creates_each_request_once(spark, tmp_path):
