@@ -1,11 +1,14 @@
 """Quality rules, learned scores and token counts on small texts with known answers."""
 
+import math
 import random
+from collections import Counter
 
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from arenalytics.llm import queries, token_counts
+from arenalytics.llm import perplexity, queries, token_counts
 from arenalytics.llm.perplexity import quality_rules
 from arenalytics.llm.quality_model import quality_scores
 from arenalytics.llm.toxicity import build_automaton, toxicity_scores
@@ -35,6 +38,56 @@ def test_strange_texts_leave_the_band(spark):
     assert not kept.pop(999) and sum(kept.values()) >= 198
 
 
+def test_real_words_in_senseless_order_leave_the_band(spark):
+    rng = random.Random(4)
+    sentences = [t.split()[:8] for t in texts(150, 5)]
+    prose = lambda: [w for _ in range(40) for w in rng.choice(sentences)]
+    rows = [(i, " ".join(prose()), "x") for i in range(200)]
+    rows += [(i, " ".join(rng.sample(words := prose(), len(words))), "x") for i in (998, 999)]
+    rows += rows[:1]
+    judged = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(judged) == 203 and not any(r.base_failed for r in judged if r.doc_id > 900)
+    assert sum(r.kept for r in judged if r.doc_id < 900) >= 195 and not any(r.kept for r in judged if r.doc_id > 900)
+
+
+def brute_surprise(rows):
+    """Mean surprise per text of a smoothed model of word pairs, each pair judged without one occurrence of its own."""
+    pairs = Counter(p for words in rows for p in zip(words, words[1:]))
+    befores = Counter(b for _, b in pairs)
+
+    def discounts(counts):
+        n = [0, *(sum(c == i for c in counts.values()) for i in (1, 2, 3, 4))]
+        if not all(n[1:]):
+            return [0, 0.5, 0.75, 0.9]
+        y = n[1] / (n[1] + 2 * n[2])
+        return [0, *(min(max(i - (i + 1) * y * n[i + 1] / n[i], 0.05), i - 0.05) for i in (1, 2, 3))]
+
+    high, low = discounts(pairs), discounts(befores)
+    spared = sum(low[min(c, 3)] for c in befores.values())
+
+    def surprise(a, b):
+        before = befores[b] - (pairs[a, b] == 1)
+        single = (before - low[min(before, 3)] + spared / len(befores)) / len(pairs)
+        left = {p: n - (p == (a, b)) for p, n in pairs.items() if p[0] == a}
+        if not (total := sum(left.values())):
+            return -math.log(single)
+        own = left[a, b] - high[min(left[a, b], 3)]
+        return -math.log((own + sum(high[min(n, 3)] for n in left.values()) * single) / total)
+
+    return [sum(surprise(*p) for p in zip(w, w[1:])) / (len(w) - 1) if len(w) > 1 else None for w in rows]
+
+
+@pytest.mark.parametrize("frequent", [1, 1000])
+def test_perplexity_matches_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+    rng = random.Random(6)
+    rows = [[rng.choice("aabbbcdefghijklmnop") for _ in range(rng.randrange(12))] for _ in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(w), "x") for i, w in enumerate(rows)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.perplexity for r in quality_rules(docs).collect()}
+    for i, expected in enumerate(brute_surprise(rows)):
+        assert got[i] == (None if expected is None else pytest.approx(math.exp(expected)))
+
+
 def test_quality_is_learned_from_the_other_rows(spark):
     rows = [(i, t if i % 2 else t.replace(" ", "$$ "), i % 2) for i, t in enumerate(texts(400, 2))]
     table = spark.createDataFrame([*rows, (1000, None, None)], "doc_id long, text string, quality int")
