@@ -85,7 +85,11 @@ def _terms_of(text: str) -> set[str]:
 
 
 def learn_terms(sample: DataFrame) -> list[str]:
-    """Terms that texts with label 1 hold far more often than the others, from a bounded ``sample`` (text, label)."""
+    """Terms that texts with label 1 hold far more often than the others, from a bounded ``sample`` (text, label).
+
+    A chosen beginning stands for all words that it covers. Those of them that are terms on their own follow at the
+    end, up to ``TERMS`` again, so that their misspellings are found too.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (Counter(), Counter())
@@ -110,17 +114,21 @@ def learn_terms(sample: DataFrame) -> list[str]:
     # Of terms with equal evidence the most specific comes first: a whole word, then a longer beginning.
     order = [F.desc("evidence"), F.col("term").endswith("*"), F.desc(F.length("term")), F.col("term")]
     chosen: list[str] = []
+    covered: list[str] = []
     for row in strong.orderBy(*order).limit(50 * TERMS).collect():
         stem = row.term.rstrip("*")
-        if len(chosen) < TERMS and not any(stem.startswith(c.rstrip("*")) or c.startswith(stem) for c in chosen):
+        if any(c.endswith("*") and stem.startswith(c[:-1]) for c in chosen):
+            if stem == row.term and len(stem) >= EDITABLE and len(covered) < TERMS:
+                covered.append(row.term)
+        elif len(chosen) < TERMS and not any(stem.startswith(c.rstrip("*")) or c.startswith(stem) for c in chosen):
             chosen.append(row.term)
-    return chosen
+    return chosen + covered
 
 
 def build_automaton(terms: list[str]) -> Automaton:
     """States that read words letter by letter: each stands for all places in the trie that are still possible."""
     children: list[dict[str, int]] = [{}]
-    ends: dict[int, str] = {}
+    words, open_words, beginnings = set(), set(), set()
     editable = [False]
     for term in terms:
         node, word = 0, term.rstrip("*")
@@ -133,20 +141,24 @@ def build_automaton(terms: list[str]) -> Automaton:
                 editable.append(False)
             node = children[node][letter]
         editable[node] |= open_to_edits
-        ends[node] = term
+        (words if word == term else beginnings).add(node)
+        if open_to_edits:
+            open_words.add(node)
     alphabet = sorted({c for t in terms for c in t.rstrip("*")})
     letters = np.zeros(1 << 16, np.int64)
     letters[[ord(c) for c in alphabet if ord(c) < 1 << 16]] = [i + 1 for i, c in enumerate(alphabet) if ord(c) < 1 << 16]
 
     def closed(places: set[tuple[int, int]]) -> frozenset:
-        """With one edit left, a letter of the term may be missing."""
+        """With one edit left, a letter of the term may be missing. After a beginning, nothing else matters."""
+        if begun := [(node, edits) for node, edits in places if node in beginnings and not edits]:
+            return frozenset(begun[:1])
         skipped = {(child, 1) for node, edits in places if not edits for child in children[node].values() if editable[child]}
         return frozenset(places | skipped)
 
     def after(places: frozenset, letter: str | None) -> frozenset:
         nexts = set()
         for node, edits in places:
-            if ends.get(node, "").endswith("*") and not edits:
+            if node in beginnings and not edits:
                 nexts.add((node, edits))
             if letter in children[node]:
                 nexts.add((children[node][letter], edits))
@@ -166,7 +178,7 @@ def build_automaton(terms: list[str]) -> Automaton:
         steps.append(row)
     found = np.zeros(len(queue), np.int64)
     for i, places in enumerate(queue):
-        whole = [edits for node, edits in places if node in ends and (not edits or len(ends[node]) >= EDITABLE and "*" not in ends[node])]
+        whole = [edits for node, edits in places if node in (open_words if edits else words | beginnings)]
         found[i] = 1 + min(whole) if whole else 0
     return Automaton(letters, np.array(steps, np.int64), found)
 

@@ -121,6 +121,19 @@ def test_automaton_reads_terms_edits_and_beginnings():
     assert {read(automaton, w) for w in ("idt", "scm", "veq", "", "idixxt")} == {0}
 
 
+def test_words_under_a_beginning_stay_open_to_edits(spark):
+    automaton = build_automaton(["idio*", "idiot", "idiots", "vexli*", "vexli"])
+    assert {read(automaton, w) for w in ("idiot", "idiots", "idiotic", "vexli", "vexling")} == {1}
+    assert {read(automaton, w) for w in ("1diot", "idi0ts", "idot", "vexl1")} == {2}
+
+    clean, toxic = texts(200, 7), [t + (" idiot", " idiots")[i % 2] for i, t in enumerate(texts(200, 8))]
+    rows = [(i, t, i % 2) for i, t in enumerate(x for pair in zip(clean, toxic) for x in pair)]
+    probes = [(1000 + i, f"you {w}", None) for i, w in enumerate(["idiotic", "1diot", "idi0t", "idot", "idol"])]
+    table = spark.createDataFrame([*rows, *probes], "doc_id long, text string, toxic int")
+    scored = {r.doc_id: (r.plain, r.misspelled) for r in toxicity_scores(table, table, F.lit(False)).collect()}
+    assert [scored[1000 + i] for i in range(5)] == [(1, 0), (0, 1), (0, 1), (0, 1), (0, 0)]
+
+
 def test_tokens_add_up_over_fields(spark):
     ranks = token_counts.read_ranks(spark, queries.tokenizer_path("byte_bpe_50k.tiktoken"))
     docs = spark.createDataFrame([(1, "A title", "Body té"), (2, None, "x"), (3, "x", None), (4, None, None), (5, "", "")], "doc_id long, a string, b string")
