@@ -8,6 +8,7 @@ them, where the numbers are replaced by ids in their order. Decoding looks ids u
 from __future__ import annotations
 
 import base64
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -43,7 +44,15 @@ NEWER_LETTERS = (
 _LETTER, _NUMBER = rf"[\p{{L}}--[{NEWER_LETTERS}]]", rf"[\p{{N}}--[{NEWER_LETTERS}]]"
 _OTHER = rf"[[^\s\p{{L}}\p{{N}}]||[{NEWER_LETTERS}]]"
 #: Contractions, letters, numbers, other signs, white space.
-WORD = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTER}+| ?{_NUMBER}+| ?{_OTHER}+|\s+(?!\S)|\s+")
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for texts with newer letters. It takes twice the time.
+_WORD_OR_NEWER = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTER}+| ?{_NUMBER}+| ?{_OTHER}+|\s+(?!\S)|\s+")
+_HAS_NEWER = re.compile(f"[{NEWER_LETTERS}]").search
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text with the white space before or between them: they add up to the text."""
+    return (_WORD_OR_NEWER if not text.isascii() and _HAS_NEWER(text) else _WORD).findall(text)
 
 
 def read_ranks(spark: SparkSession, path: str) -> str:
@@ -105,7 +114,7 @@ def _number_words(buckets: int):
         for batch in batches:
             for at, to in wa.slices(batch["text"], BLOCK_BYTES):
                 numbers = defaultdict(count().__next__)
-                places = [[numbers[w] for w in WORD.findall(t)] if t else [] for t in batch["text"].slice(at, to - at).to_pylist()]
+                places = [[numbers[w] for w in split_words(t)] if t else [] for t in batch["text"].slice(at, to - at).to_pylist()]
                 bounds = np.cumsum([0, *map(len, places)])
                 flat = np.fromiter((n for p in places for n in p), np.int64, bounds[-1])
                 order = np.argsort(-np.bincount(flat, minlength=len(numbers)), kind="stable")
