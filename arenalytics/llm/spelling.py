@@ -20,7 +20,7 @@ from arenalytics.llm import word_arrays as wa
 from arenalytics.sources.tables import materialize
 
 #: Bytes of text whose words are counted at once.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 #: Classes of letters that split the words of a length.
 CLASSES = 6
 #: Words of a block that one task compares with all those that may be near them.
