@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,19 +18,19 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import regex
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from arenalytics.llm import word_arrays as wa
 from arenalytics.llm.bpe import merge_long
-from arenalytics.sources.tables import materialize
 
 #: Bytes of text in a block; a longer single text is one of its own.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 #: Rows decoded at once.
-ROWS = 2_000
+ROWS = 500
 #: Code points that newer Unicode versions count as letters or numbers, but the vocabularies' own library doesn't yet.
 NEWER_LETTERS = (
     r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
@@ -61,19 +62,24 @@ def read_ranks(spark: SparkSession, path: str) -> str:
 
 
 class Vocabulary:
-    """The tokens of a rank file, and which pairs of them merge."""
+    """The tokens of a rank file. Two tokens merge if their bytes together are a token, and its rank says when."""
 
     def __init__(self, ranks: str):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
         self.bytes = [self.ranks[bytes([b])] for b in range(256)]
-        parts = ((t[:i], t[i:], r) for t, r in self.ranks.items() for i in range(1, len(t)))
-        known = self.ranks
-        self.merges = {(known[a], known[b]): (r, r) for a, b, r in parts if a in known and b in known}
+
+    def get(self, pair: tuple[int, int]) -> tuple[int, int] | None:
+        """When two tokens merge, and into which, if they do."""
+        rank = self.ranks.get(self.tokens[pair[0]] + self.tokens[pair[1]])
+        return None if rank is None else (rank, rank)
 
     def encode_word(self, word: bytes) -> list[int]:
         """The ids of one word: itself, if it is a token, else its bytes merged by ascending rank."""
         rank = self.ranks.get(word)
-        return merge_long([self.bytes[b] for b in word], self.merges) if rank is None else [rank]
+        return merge_long([self.bytes[b] for b in word], self) if rank is None else [rank]
 
 
 @lru_cache(maxsize=1)
@@ -83,83 +89,97 @@ def vocabulary(ranks: str) -> Vocabulary:
 
 
 def encode(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """The columns of ``docs`` but ``text``, and ``ids``: the token ids of each whole text, as array<int>.
+    """The columns of ``docs`` but ``text``, and ``ids``: the token ids of each whole text.
 
-    ``ranks`` is the text of a rank file (``read_ranks``). Every word that the split pattern finds is encoded by itself;
+    Ids are packed as files of training tokens hold them, in 32 bits each, lowest byte first. ``ranks`` is the text of a rank file (``read_ranks``). Every word that the split pattern finds is encoded by itself;
     there are no special tokens. A null or empty text has no ids. An older column named ``ids`` is replaced.
     """
     names = [c for c in docs.columns if c not in (text, ids)]
     rest = F.struct(*(F.col(f"`{c}`") for c in names)) if names else F.struct(F.lit(0))
     rows = docs.select(rest.alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
+    kind = rows.schema["row"].dataType
+    blocks = StructType().add("rows", ArrayType(kind)).add("block", "long").add("counts", "binary")
+    blocks = blocks.add("places", "binary").add("words", "binary")
+    # Both uses below read this one shuffle, as they take all of its columns.
+    placed = rows.mapInArrow(_number_words, blocks).repartition("block")
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def with_row(others: str) -> StructType:
-        return StructType([rows.schema["row"], *StructType.fromDDL(others)])
-
-    sent = "array<struct<bucket: int, numbers: binary, sizes: binary, words: binary>>"
-    placed = materialize(rows.mapInArrow(_number_words(buckets), with_row(f"block long, places binary, sent {sent}")))
-    words = placed.filter("sent IS NOT NULL").select("block", F.inline("sent"))
+    words = placed.mapInArrow(_deal(buckets), "block long, bucket int, words binary")
     known = docs.sparkSession.sparkContext.broadcast(ranks)
-    encoded = words.groupBy("bucket").applyInArrow(_encode_words(known), "block long, numbers binary, sizes binary, ids binary")
-    texts = placed.select("row", "block", "places").groupBy("block")
-    whole = texts.cogroup(encoded.groupBy("block")).applyInArrow(_put_ids, with_row("ids array<int>"))
+    encoded = words.groupBy("bucket").applyInArrow(_encode_words(known), "block long, bucket int, sizes binary, ids binary")
+    whole = placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
+        _put_ids(buckets), StructType().add("row", kind).add("ids", "binary")
+    )
     return whole.select(*(F.col(f"row.`{c}`") for c in names), F.col("ids").alias(ids))
 
 
-def _number_words(buckets: int):
-    """Number the words of each block by how common they are; its first row carries the words, dealt out by hash."""
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block: its texts as numbers of words, and its different words, the most common first."""
+    task = TaskContext.get().partitionId()
+    for batch in batches:
+        for at, to in wa.slices(batch["text"], BLOCK_BYTES):
+            numbers = defaultdict(count().__next__)
+            texts = (batch["text"][i].as_py() for i in range(at, to))
+            places = [np.array([numbers[w] for w in split_words(t)] if t else [], np.int32) for t in texts]
+            counts, flat = np.array([*map(len, places)]), np.concatenate(places)
+            order = np.argsort(-np.bincount(flat, minlength=len(numbers)), kind="stable")
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order))
+            words = pa.array(list(numbers), pa.string()).take(pa.array(order))
+            cells = [_packed(counts), _packed(rank[flat]), _packed_words(words)]
+            # Should a lost block be made anew from texts in another order, it no longer matches its answers.
+            block = zlib.crc32(cells[1], zlib.crc32(cells[2])) | task << 32
+            rows = pa.ListArray.from_arrays(pa.array([0, to - at], pa.int32()), batch["row"].slice(at, to - at))
+            columns = [rows, pa.array([block], pa.int64()), *(pa.array([c], pa.binary()) for c in cells)]
+            yield pa.RecordBatch.from_arrays(columns, names=["rows", "block", "counts", "places", "words"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, turn = TaskContext.get().partitionId(), count()
-        for batch in batches:
-            for at, to in wa.slices(batch["text"], BLOCK_BYTES):
-                numbers = defaultdict(count().__next__)
-                places = [[numbers[w] for w in split_words(t)] if t else [] for t in batch["text"].slice(at, to - at).to_pylist()]
-                bounds = np.cumsum([0, *map(len, places)])
-                flat = np.fromiter((n for p in places for n in p), np.int64, bounds[-1])
-                order = np.argsort(-np.bincount(flat, minlength=len(numbers)), kind="stable")
-                rank = np.empty(len(order), np.int64)
-                rank[order] = np.arange(len(order))
-                data, sizes = packed_numbers(rank[flat])
-                ends = np.concatenate([[0], np.cumsum(sizes)])[bounds]
-                first = [_dealt(list(numbers), rank, buckets)] if numbers else [None]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["row"].slice(at, to - at),
-                        pa.array(np.full(to - at, task << 32 | next(turn))),
-                        wa.packed(data, ends),
-                        pa.array([*first, *[None] * (to - at - 1)], _SENT),
-                    ],
-                    names=["row", "block", "places", "sent"],
-                )
 
-    return run
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(packed_numbers(values)[0].tobytes())
 
 
-_SENT = pa.list_(pa.struct([("bucket", pa.int32()), ("numbers", pa.binary()), ("sizes", pa.binary()), ("words", pa.binary())]))
+def _unpacked(cell: bytes) -> np.ndarray:
+    return unpacked_numbers(np.frombuffer(zstandard.decompress(cell), np.uint8))
 
 
-def _dealt(words: list[str], rank: np.ndarray, buckets: int) -> list[dict]:
-    """Each bucket's share of the words, end to end, with their numbers and sizes."""
-    column = pa.array(words, pa.string())
-    data, ends = wa.buffers(column)
+def _packed_words(words: pa.Array) -> bytes:
+    """Words end to end, after the size of each."""
+    data, ends = wa.buffers(words)
+    sizes = packed_numbers(np.diff(ends))[0].tobytes()
+    return zstandard.compress(len(sizes).to_bytes(8) + sizes + data[ends[0] : ends[-1]].tobytes())
+
+
+def _unpacked_words(cell: bytes) -> pa.Array:
+    data = zstandard.decompress(cell)
+    split = 8 + int.from_bytes(data[:8])
+    sizes = unpacked_numbers(np.frombuffer(data[8:split], np.uint8))
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data[split:])])
+
+
+def _by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each word by its hash, and the order of the words by bucket."""
+    data, ends = wa.buffers(words)
     bucket = (wa.span_hashes(data, ends[:-1], ends[1:]) >> np.uint64(33)) % np.uint64(buckets)
-    order = np.lexsort((rank, bucket))
-    column, bucket, rank = column.take(pa.array(order)), bucket[order], rank[order]
-    data, ends = wa.buffers(column)
-    size, data, out = np.diff(ends), data.tobytes(), []
-    bounds = wa.runs(bucket)
-    for a, b in zip(bounds[:-1], bounds[1:]):
-        steps = np.diff(rank[a:b], prepend=0)
-        out.append(
-            {
-                "bucket": int(bucket[a]),
-                "numbers": packed_numbers(steps)[0].tobytes(),
-                "sizes": packed_numbers(size[a:b])[0].tobytes(),
-                "words": data[ends[a] : ends[b]],
-            }
-        )
-    return out
+    return bucket.astype(np.int32), np.argsort(bucket, kind="stable")
+
+
+def _deal(buckets: int):
+    """Send the words of each block to their buckets, where they meet equal words of other blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, cell in zip(batch["block"], batch["words"]):
+                words = _unpacked_words(cell.as_py())
+                if not len(words):
+                    continue
+                bucket, order = _by_bucket(words, buckets)
+                words, bucket = words.take(pa.array(order)), bucket[order]
+                bounds = wa.runs(bucket)
+                cells = [_packed_words(words.slice(a, b - a)) for a, b in zip(bounds[:-1], bounds[1:])]
+                columns = [pa.array([block.as_py()] * len(cells), pa.int64()), pa.array(bucket[bounds[:-1]]), pa.array(cells, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "bucket", "words"])
+
+    return run
 
 
 def packed_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,19 +193,15 @@ def packed_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, size
 
 
-def unpacked_numbers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What ``packed_numbers`` packed, and the end of each number's bytes."""
+def unpacked_numbers(data: np.ndarray) -> np.ndarray:
+    """What ``packed_numbers`` packed."""
     end = np.flatnonzero(data < 128) + 1
     start = np.concatenate([[0], end[:-1]]) if len(end) else end
     size, values = end - start, np.zeros(len(end), np.int64)
     for i in range(int(size.max(initial=0))):
         more = size > i
         values[more] |= (data[start[more] + i].astype(np.int64) & 127) << 7 * i
-    return values, end
-
-
-def _bytes(cell: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(cell.as_py(), np.uint8)
+    return values
 
 
 def _encode_words(ranks):
@@ -193,40 +209,35 @@ def _encode_words(ranks):
 
     def run(table: pa.Table) -> pa.Table:
         tokens, known, out = vocabulary(ranks.value), {}, []
-        for sizes, words in zip(table["sizes"], table["words"]):
-            ends = np.cumsum(unpacked_numbers(_bytes(sizes))[0]).tolist()
-            data, found = words.as_py(), []
-            for a, b in zip([0, *ends], ends):
-                word = data[a:b]
-                if (ids := known.get(word)) is None:
-                    ids = known[word] = tokens.encode_word(word)
-                found.append(ids)
-            flat = np.array([i for ids in found for i in ids], np.int64)
-            out.append((packed_numbers(np.array([len(ids) for ids in found]))[0].tobytes(), packed_numbers(flat)[0].tobytes()))
+        for cell in table["words"]:
+            words = _unpacked_words(cell.as_py()).to_pylist()
+            for word in words:
+                if word not in known:
+                    known[word] = tokens.encode_word(word)
+            found = [known[word] for word in words]
+            out.append((_packed(np.array([*map(len, found)])), _packed(np.array([i for ids in found for i in ids]))))
         sizes, ids = (pa.array(column, pa.binary()) for column in zip(*out))
-        return pa.table({"block": table["block"], "numbers": table["numbers"], "sizes": sizes, "ids": ids})
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "sizes": sizes, "ids": ids})
 
     return run
 
 
-def _put_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
+def _put_ids(buckets: int):
     """Replace the word numbers of a block's texts by the ids of the words."""
-    number = [np.cumsum(unpacked_numbers(_bytes(n))[0]) for n in words["numbers"]]
-    size = [unpacked_numbers(_bytes(n))[0] for n in words["sizes"]]
-    ids = [unpacked_numbers(_bytes(n))[0] for n in words["ids"]]
-    none = [np.zeros(0, np.int64)]
-    number, size, ids = (np.concatenate(none + x) for x in (number, size, ids))
-    start, length = np.zeros_like(size), np.zeros_like(size)
-    start[number], length[number] = np.cumsum(size) - size, size
-    places = texts["places"].combine_chunks()
-    data, ends = wa.buffers(places)
-    word, stops = unpacked_numbers(data[ends[0] : ends[-1]])
-    bounds = np.searchsorted(stops, ends - ends[0], "right")
-    n = length[word]
-    upto = np.concatenate([[0], np.cumsum(n)])
-    flat = ids[np.repeat(start[word] - upto[:-1], n) + np.arange(upto[-1])]
-    lists = pa.ListArray.from_arrays(pa.array(upto[bounds].astype(np.int32)), pa.array(flat.astype(np.int32)))
-    return pa.table({"row": texts["row"], "ids": lists})
+
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        (rows,), (counts,), (places,), (words,) = (block[c] for c in ("rows", "counts", "places", "words"))
+        order = _by_bucket(_unpacked_words(words.as_py()), buckets)[1]
+        answers, none = answers.sort_by("bucket"), [np.zeros(0, np.int64)]
+        size, ids = (np.concatenate(none + [_unpacked(c.as_py()) for c in answers[name]]) for name in ("sizes", "ids"))
+        start, length = np.zeros((2, len(order)), np.int64)
+        start[order], length[order] = np.cumsum(size) - size, size
+        word, bounds = _unpacked(places.as_py()), np.concatenate([[0], np.cumsum(_unpacked(counts.as_py()))])
+        upto = np.concatenate([[0], np.cumsum(length[word])])
+        flat = ids[np.repeat(start[word] - upto[:-1], length[word]) + np.arange(upto[-1])]
+        return pa.table({"row": rows.values, "ids": wa.packed(flat.astype("<u4"), upto[bounds])})
+
+    return run
 
 
 def decode(encoded: DataFrame, ranks: str, ids: str = "ids", data: str = "decoded") -> DataFrame:
@@ -238,20 +249,18 @@ def decode(encoded: DataFrame, ranks: str, ids: str = "ids", data: str = "decode
     known = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in vocabulary(known.value).ranks.items()}
-        table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        table = vocabulary(known.value).tokens
         size = np.array([*map(len, table)])
         start, table = np.cumsum(size) - size, np.frombuffer(b"".join(table), np.uint8)
         for whole in batches:
             for at in range(0, len(whole), ROWS):
                 batch = whole.slice(at, ROWS)
-                cells = batch[ids].fill_null([]) if batch[ids].null_count else batch[ids]
-                ends = cells.offsets.to_numpy().astype(np.int64)
-                token = cells.values.to_numpy(zero_copy_only=False)[ends[0] : ends[-1]]
+                packed, ends = wa.buffers(batch[ids])
+                token, ends = np.frombuffer(packed[ends[0] : ends[-1]].tobytes(), "<u4"), (ends - ends[0]) // 4
                 n = size[token]
                 upto = np.concatenate([[0], np.cumsum(n)])
                 flat = table[np.repeat(start[token] - upto[:-1], n) + np.arange(upto[-1])]
-                columns = {c: batch[c] for c in batch.schema.names} | {data: wa.packed(flat, upto[ends - ends[0]])}
+                columns = {c: batch[c] for c in batch.schema.names} | {data: wa.packed(flat, upto[ends])}
                 yield pa.RecordBatch.from_arrays([columns[c] for c in schema.names], names=schema.names)
         wa.release_memory()
 

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from arenalytics.llm import bpe, byte_bpe, token_counts, word_arrays
+from arenalytics.llm import bpe, byte_bpe, token_counts
 from arenalytics.llm.decontamination import find_leaks
 from arenalytics.llm.line_dedup import remove_repeated_lines
 from arenalytics.llm.perplexity import COUNTS, quality_rules
@@ -141,20 +139,13 @@ def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return best_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=10)
 
 
-@F.arrow_udf(BinaryType())
-def _little_endian(ids: pa.Array) -> pa.Array:
-    """Each list of ids as 32-bit integers, lowest byte first."""
-    ends = ids.offsets.to_numpy()
-    return word_arrays.packed(ids.values.to_numpy(zero_copy_only=False).astype("<i4"), ends)
-
-
 def byte_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Byte-level tokens of each document, with digests of their ids and of the bytes they decode to."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
     encoded = byte_bpe.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks)
     return byte_bpe.decode(encoded, ranks).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -49,19 +49,18 @@ def test_blocks_very_long_texts_and_other_columns(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, "kept", [1]) for i, t in enumerate(long)], "id int, text string, `a b` string, ids array<int>")
     got = {r.id: r for r in byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()}
     assert [bytes(got[i].decoded).decode() for i in range(3)] == long and got[1]["a b"] == "kept"
-    assert got[2].ids == encoding.encode_ordinary(long[2])
+    assert np.frombuffer(got[2].ids, "<u4").tolist() == encoding.encode_ordinary(long[2])
 
 
 def test_empty_table_and_null_ids(spark):
     ranks, _ = library()
     docs = spark.createDataFrame([], "text string")
     assert byte_bpe.encode(docs, ranks).collect() == []
-    ids = spark.createDataFrame([(None,), ([],), ([0, 1],)], "ids array<int>")
+    ids = spark.createDataFrame([(None,), (b"",), (bytes([0, 0, 0, 0, 1, 0, 0, 0]),)], "ids binary")
     assert sorted(bytes(r.decoded) for r in byte_bpe.decode(ids, ranks).collect()) == [b"", b"", b'!"']
 
 
 def test_numbers_pack_and_unpack():
     values = np.array([0, 1, 127, 128, 16383, 16384, 2**31 - 1, 5])
     data, size = byte_bpe.packed_numbers(values)
-    back, end = byte_bpe.unpacked_numbers(data)
-    assert back.tolist() == values.tolist() and end.tolist() == np.cumsum(size).tolist()
+    assert byte_bpe.unpacked_numbers(data).tolist() == values.tolist() and len(data) == size.sum()
