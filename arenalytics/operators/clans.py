@@ -22,7 +22,7 @@ from arenalytics.functions.ranking import global_positions, ranks_within
 from arenalytics.functions.text import strip
 from arenalytics.operators.checks import check_table_constraints
 from arenalytics.schemas import CLAN_COLUMNS, CLAN_SCHEMA
-from arenalytics.sources.tables import has_table
+from arenalytics.sources.tables import has_table, materialize
 
 NAME_MAX = 255
 REGION_MIN, REGION_MAX = 2, 10
@@ -62,10 +62,10 @@ def check_clan_constraints(clans: DataFrame) -> DataFrame:
 def clans_to_json(clans: DataFrame) -> DataFrame:
     """Each clan's response object as JSON text: (id, json).
 
-    created_at is written as ISO 8601 with microseconds and a UTC offset.
+    created_at is written as ISO 8601 with microseconds and a UTC offset. A NULL value is written as null.
     """
     ts = F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
-    body = F.to_json(F.struct("id", "name", "region", ts.alias("created_at")))
+    body = F.to_json(F.struct("id", "name", "region", ts.alias("created_at")), {"ignoreNullFields": "false"})
     return clans.select("id", body.alias("json"))
 
 
@@ -99,11 +99,13 @@ def single_json_value(text: Column) -> Column:
     """True when ``text`` holds exactly one JSON value and nothing after it.
 
     Spark's JSON parsers stop after the first value and ignore what follows
-    (``{"a": 1} x``). Wrapped as ``[text,0]``, such text either fails to parse
-    or yields an array whose length is not 2.
+    (``{"a": 1} x``). Wrapped as ``[text,0]``, such text fails to parse or gives
+    an array whose length is not 2, unless it closes the array itself
+    (``{"a": 1},0]``); then it is no value of an object either.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
-    return F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    named = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))) == 1
+    return F.coalesce(listed & named, F.lit(False))
 
 
 def _absent(field_type: Column) -> Column:
@@ -317,34 +319,72 @@ def delete_clans(deletes: DataFrame, clans: DataFrame) -> tuple[DataFrame, DataF
 
 # ---------------------------------------------------------------- history
 
+def clans_at_calls(log: DataFrame) -> DataFrame:
+    """Every call of a log with the clan that its id named just before it.
+
+    The log's creates, gets and deletes (call_id, called_at, op, clan_id, body) apply in (called_at, call_id) order to
+    an empty registry; copies of a call count once. A create adds a clan if its body is valid and the id is free; a delete
+    frees the id again. Returns call_id, called_at, op, ``id`` (canonical, NULL when invalid), ``adds`` (the clan that
+    this call creates: created_at, create_call_id, name, region) and ``clan`` (the same for the clan found, NULL if none).
+
+    Calls are sorted by id and time over all tasks, so the calls for one busy clan are shared out. Each part works out
+    its own calls; what it needs to know of earlier parts is one row per clan.
+    """
+    c = F.col
+    calls = log.dropDuplicates(["call_id"]).withColumn("id", canonical_clan_id(c("clan_id")))
+    known = c("id").isNotNull()
+    new = F.struct(c("called_at").alias("created_at"), c("call_id").alias("create_call_id"), "name", "region")
+    rows = judge_requests(calls).select(
+        "call_id", "called_at", "op", "id",
+        F.when(known & (c("op") == "create") & c("valid"), new).alias("new"),
+        (known & (c("op") == "delete")).alias("deletes"),
+    )
+    order = ["called_at", "call_id"]
+    part = F.shiftright(F.monotonically_increasing_id(), 33)
+    rows = materialize(rows.orderBy("id", *order).withColumn("part", part))
+    here = Window.partitionBy("part", "id")
+    before = here.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({"gone": F.count_if("deletes").over(before), "all_gone": F.count_if("deletes").over(here)})
+    # A clan is there from the first create since the last delete on.
+    since = Window.partitionBy("part", "id", "gone").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.min(F.when(c("gone") == c("all_gone"), c("new"))).alias("left")
+    parts = rows.filter(known).groupBy("part", "id").agg(F.bool_or("deletes").alias("frees"), left)
+    by_part = Window.partitionBy("id").orderBy("part")
+    parts = parts.withColumn("life", F.count_if("frees").over(by_part))
+    parts = parts.withColumn("left", F.min("left").over(Window.partitionBy("id", "life").orderBy("part")))
+    carried = parts.select("part", "id", F.lag("left").over(by_part).alias("carried")).filter("carried IS NOT NULL")
+    found = F.coalesce(F.when(c("gone") == 0, c("carried")), F.min("new").over(since))
+    answered = rows.join(carried, ["part", "id"], "left").withColumn("clan", found)
+    return answered.select(
+        "call_id", "called_at", "op", "id", F.when(c("clan").isNull(), c("new")).alias("adds"), "clan"
+    )
+
+
+def clan_history(log: DataFrame) -> DataFrame:
+    """The answer to every call of a log (see ``clans_at_calls``), with the clan as it was at that moment.
+
+    Returns call_id, op, id, status ('found', 'not_found' or 'invalid_id'), and the found clan's create_call_id, name,
+    region and created_at.
+    """
+    status = F.when(F.col("id").isNull(), "invalid_id").when(F.col("clan").isNull(), "not_found").otherwise("found")
+    clan = [F.col(f"clan.{x}").alias(x) for x in ("create_call_id", "name", "region", "created_at")]
+    return clans_at_calls(log).select("call_id", "op", "id", status.alias("status"), *clan)
+
+
 def clan_lives(log: DataFrame) -> DataFrame:
-    """The life of every clan that a call log of creates, gets and deletes adds to an empty registry.
+    """The life of every clan that a call log adds to an empty registry (see ``clans_at_calls``).
 
-    Calls (call_id, called_at, op, clan_id, body) apply in (called_at, call_id) order; copies of a call count once.
-    A create adds a clan if its body is valid and the id is free; a delete frees the id again. What a call finds
-    depends only on the last valid create or delete of its id, so windows per id answer all calls at once.
     Returns call_id, id, name, region, created_at, deleted_at (NULL while present) and reads, the gets that
     found the clan.
     """
-    c = F.col
-    calls = log.dropDuplicates(["call_id"]).withColumn("id", canonical_clan_id(c("clan_id"))).filter(c("id").isNotNull())
-    changes = ((c("op") == "create") & c("valid")) | (c("op") == "delete")
-    in_order = Window.partitionBy("id").orderBy("called_at", "call_id")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    last_change = F.last(F.when(changes, c("op")), ignorenulls=True).over(before)
-    known = judge_requests(calls).withColumn("_present", F.coalesce(last_change == "create", F.lit(False)))
-    adds = (c("op") == "create") & c("valid") & ~c("_present")
-    lives = known.withColumn("_adds", adds).withColumn("_life", F.count_if("_adds").over(in_order))
-    return (
-        lives.filter(c("_adds") | c("_present"))
-        .groupBy("id", "_life")
-        .agg(
-            *[F.max(F.when(c("_adds"), c(x))).alias(x) for x in ("call_id", "name", "region")],
-            F.max(F.when(c("_adds"), c("called_at"))).alias("created_at"),
-            F.max(F.when(c("op") == "delete", c("called_at"))).alias("deleted_at"),
-            F.count_if(c("op") == "get").alias("reads"),
-        )
-        .select("call_id", "id", "name", "region", "created_at", "deleted_at", "reads")
+    calls = materialize(clans_at_calls(log))
+    met = calls.filter("clan IS NOT NULL").groupBy(F.col("clan.create_call_id").alias("call_id")).agg(
+        F.max(F.when(F.col("op") == "delete", F.col("called_at"))).alias("deleted_at"),
+        F.count_if(F.col("op") == "get").alias("reads"),
+    )
+    added = calls.filter("adds IS NOT NULL").select("call_id", "id", "adds.name", "adds.region", "adds.created_at")
+    return added.join(met, "call_id", "left").select(
+        "call_id", "id", "name", "region", "created_at", "deleted_at", F.coalesce("reads", F.lit(0)).cast("long").alias("reads")
     )
 
 
@@ -397,8 +437,10 @@ def search_clans(terms: DataFrame, clans: DataFrame, mode: str = "like",
     keyed = asked.select("_term").distinct().select(
         "_term", needle.alias("_needle"), pattern.alias("_pattern"), F.explode(anchors).alias("_gram"))
     index = clans.select("id", lower_each(F.col("name")).alias("_name"), F.explode(name_grams(F.col("name"))).alias("_gram"))
-    found = keyed.join(index, "_gram").filter(matches).select("_term", "id")
-    hits = found.join(asked, "_term").join(clans.select(*CLAN_COLUMNS), "id").select("request_id", *CLAN_COLUMNS)
+    found = keyed.join(index, "_gram").filter(matches).select("_term", F.col("id").alias("_id"), "_name").distinct()
+    # By name too, and NULL like any other id: the registry may hold an id for several clans, or none.
+    same = (F.col("id").eqNullSafe(F.col("_id"))) & (lower_each(F.col("name")) == F.col("_name"))
+    hits = found.join(asked, "_term").join(clans.select(*CLAN_COLUMNS), same).select("request_id", *CLAN_COLUMNS)
     ranked = ranks_within(hits, ["request_id"], newest_first(), "rank")
     return ranked.select("request_id", F.col("rank").cast("int").alias("rank"), *CLAN_COLUMNS)
 

@@ -8,11 +8,14 @@ sub-folder tied to the input folder, and return what they stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from arenalytics.functions.numeric import money
 from arenalytics.operators import loading, metrics, profiling, staging
+from arenalytics.operators.changes import row_changes
 from arenalytics.plans import pipeline
-from arenalytics.schemas import ACTIVITY_COLUMNS
+from arenalytics.schemas import ACTIVITY_COLUMNS, KEY_COLUMNS
 from arenalytics.session import input_tag, tables_tag, workspace
 from arenalytics.sources import drop_folder
 from arenalytics.sources.tables import exact_column_names, has_table, materialize, read_table, table_path
@@ -98,6 +101,18 @@ def upsert_player_days_from_exports(spark: SparkSession, data_dir: str) -> DataF
     return loading.read_staged(spark, staged_path)
 
 
+def player_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player day that merging the drop files adds, removes or changes, and what that does to revenue."""
+    before = staging.stage_player_days(read_table(spark, data_dir, "player_days"))
+    listed = row_changes(before, upsert_player_days_from_exports(spark, data_dir), KEY_COLUMNS, "event_date")
+
+    def revenue(side: str) -> Column:
+        return sum(F.coalesce(money(f"{side}.{c}"), F.lit(0)) for c in ("iap_revenue", "ad_revenue"))
+
+    gained = (revenue("after") - revenue("before")).cast("double")
+    return listed.select(*KEY_COLUMNS, "change", "changed_columns", gained.alias("revenue_change"))
+
+
 def refresh_mart_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the mart after the drop files land, rewriting only the touched days."""
     staged_path, mart_path = _base_tables(spark, data_dir, "refresh_mart", with_mart=True)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arenalytics.operators import clans
 from arenalytics.schemas import CLAN_COLUMNS
-from arenalytics.sources.tables import has_table, overwrite_partitions
+from arenalytics.sources.tables import has_table, overwrite_partitions, write_table
 from arenalytics.streaming.sources import parquet_stream
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string"
@@ -51,6 +51,7 @@ def start_clan_ops_replay(
     per clan, its first delete; what it writes doesn't grow with the history. The registry's state is the
     registry at the start less the clans with a delete. A delete that arrives late may change earlier answers,
     so ``read_answers`` settles them. A batch replayed after a stop replaces what it wrote before.
+    After each batch the clans still there are written as the registry's state; the last two states are kept.
     """
     s = state_root.rstrip("/")
     if not has_table(spark, f"{s}/start"):
@@ -61,6 +62,9 @@ def start_clan_ops_replay(
         calls = clans.parse_clan_ids(batch.filter(F.col("op").isin("get", "delete"))).drop("valid")
         for rows, table in ((calls, "calls"), (clans.first_deletes(calls), "deletes")):
             overwrite_partitions(rows.withColumn("batch", F.lit(batch_id).cast("long")), f"{s}/{table}", ["batch"])
+        left = spark.read.parquet(f"{s}/start").join(_first_deletes(spark, s), "id", "left_anti").select(*CLAN_COLUMNS)
+        write_table(left, f"{s}/registry_{batch_id % 2}")
+        write_table(spark.createDataFrame([(batch_id,)], "batch long"), f"{s}/registry_{batch_id % 2}_batch")
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
@@ -82,6 +86,8 @@ def read_answers(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def read_registry_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The registry after the calls applied so far."""
-    start = spark.read.parquet(f"{state_root.rstrip('/')}/start")
-    return start.join(_first_deletes(spark, state_root), "id", "left_anti").select(*CLAN_COLUMNS)
+    """The registry as written after the last batch; the registry at the start before the first."""
+    s = state_root.rstrip("/")
+    kept = [i for i in (0, 1) if has_table(spark, f"{s}/registry_{i}_batch")]
+    last = max(kept, key=lambda i: spark.read.parquet(f"{s}/registry_{i}_batch").first()["batch"], default=None)
+    return spark.read.parquet(f"{s}/start" if last is None else f"{s}/registry_{last}").select(*CLAN_COLUMNS)

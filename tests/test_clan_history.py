@@ -85,3 +85,21 @@ def test_shared_names(spark):
             ("e", "ΝΙΚΟΣ", "GR", t), ("f", "νικοσ", "GR", t - dt.timedelta(days=1))]
     got = clans.shared_names(spark.createDataFrame(rows, "id string, name string, region string, created_at timestamp"))
     assert sorted(map(tuple, got.collect())) == [("wolf", 2, 2, "a", t), ("νικοσ", 2, 2, "f", t - dt.timedelta(days=1))]
+
+
+def test_what_each_call_found(spark):
+    """Answers in order of time, however the calls of one busy clan are shared out."""
+    def body(name):
+        return json.dumps({"name": name, "region": "tr"})
+
+    start, rows, present, expected = dt.datetime(2025, 3, 1), [], None, []
+    for i in range(600):
+        op = "create" if i % 97 in (3, 5) else "delete" if i % 151 == 120 else "get"
+        rows.append((i, start + dt.timedelta(minutes=i // 2), op, ID.upper() if i % 2 else ID, body(f"n{i}")))
+        expected.append((i, "found" if present is not None else "not_found", present, present and f"n{present}"))
+        present = None if op == "delete" else i if op == "create" and present is None else present
+    rows += [(1000, start, "get", "no id", None), (1001, start, "get", OTHER, None), (1001, start, "get", OTHER, None)]
+    expected += [(1000, "invalid_id", None, None), (1001, "not_found", None, None)]
+    log = spark.createDataFrame(rows, SCHEMA).repartition(7)
+    got = clans.clan_history(log).select("call_id", "status", "create_call_id", "name").collect()
+    assert sorted(map(tuple, got)) == expected
