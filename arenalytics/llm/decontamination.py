@@ -36,7 +36,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
     Null texts have no words, items without an id aren't named but do count. Repeated rows each get their row.
     A benchmark of any size works: a large one is joined by shuffling. Other columns are ignored.
     """
-    tests = _windows(benchmark.withColumnRenamed("item_id", "id"), window, [window], items=True)
+    tests = _windows(benchmark.select(F.col("item_id").alias("id"), "text"), window, [window], items=True)
     tests = tests.select("id", "size", "fingerprint", F.explode("windows").alias("window"))
     tests = materialize(
         tests.groupBy("size", "fingerprint", "window").agg(F.collect_set("id").alias("items"))
@@ -45,7 +45,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
     entries = tests.agg(F.sum(1 + F.size("items"))).first()[0] or 0
     small = F.broadcast if entries <= BROADCAST_ENTRIES else lambda df: df
     marks = small(tests.select("size", "fingerprint").distinct().withColumn("known", F.lit(True)))
-    found = _windows(docs.withColumnRenamed("doc_id", "id"), window, sizes, items=False)
+    found = _windows(docs.select(F.col("doc_id").alias("id"), "text"), window, sizes, items=False)
     # A row without a fingerprint stands for the text itself, with its word count as the start.
     found = found.join(marks, ["size", "fingerprint"], "left").filter("known OR fingerprint IS NULL")
     found = found.select("*", F.posexplode_outer("windows").alias("at", "window"))

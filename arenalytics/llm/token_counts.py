@@ -7,7 +7,8 @@ parts are joined and encoded once; the places of the tokens then meet those of t
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +17,10 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenalytics.llm.byte_bpe import split_words, vocabulary
+
+#: White space too long for the library's splitting, which remembers a step for each character.
+_LONG_GAP = re.compile(r"\s{10000}")
 #: How the rank files' vocabularies split text: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -39,9 +44,15 @@ def field_tokens(docs: DataFrame, fields: dict[str, Column], ranks: str, between
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, sizes = _encoding(ranks)
+
+        def encode(text: str) -> list[int]:
+            if not _LONG_GAP.search(text):
+                return encoding.encode_ordinary(text)
+            return [i for word in split_words(text) for i in vocabulary(ranks).encode_word(word.encode())]
+
         for batch in batches:
             parts = zip(*(batch[f"field {i}"].to_pylist() for i in range(len(names))))
-            rows = np.array([_attribute(p, between, encoding, sizes) for p in parts], np.int64)
+            rows = np.array([_attribute(p, between, encode, sizes) for p in parts], np.int64)
             columns = rows.reshape(-1, len(counts)).T
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns)], names=["doc_id", *counts])
 
@@ -62,10 +73,10 @@ def _encoding(ranks: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), sizes
 
 
-def _attribute(parts: tuple, between: str, encoding: tiktoken.Encoding, sizes: np.ndarray) -> list[int]:
+def _attribute(parts: tuple, between: str, encode: Callable[[str], list[int]], sizes: np.ndarray) -> list[int]:
     """Tokens in all, in each field, and in none."""
     whole = between.join(p for p in parts if p is not None)
-    ends = np.cumsum(sizes[np.array(encoding.encode_ordinary(whole), np.int64)])
+    ends = np.cumsum(sizes[np.array(encode(whole), np.int64)])
     starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
     counts, at, gap = [0] * len(parts), 0, len(between.encode())
     best, owner = np.zeros(len(ends), np.int64), np.full(len(ends), -1)
