@@ -45,6 +45,11 @@ def export_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_folder.header_layouts(drop_lines(spark, data_dir))
 
 
+def export_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column of the drop files, naming the files that depart from it; fails when none qualifies."""
+    return drop_folder.column_types(drop_folder.require_files(drop_folder.qualifying_lines(drop_lines(spark, data_dir))))
+
+
 def _load(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Replace the raw table at ``path`` from the drop files and return it."""
     records = parsed_exports(spark, data_dir, keep_extra=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arenalytics.operators import profiling
+from arenalytics.operators.keys import minimal_keys
 from arenalytics.plans.daily import raw_player_days, staged_player_days
 
 
@@ -63,3 +64,8 @@ def dedup_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.anomalous_rows(_raw(spark, data_dir))
+
+
+def player_day_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every smallest set of up to three columns that identifies a staged player-day row."""
+    return minimal_keys(staged_player_days(spark, data_dir), most=3)

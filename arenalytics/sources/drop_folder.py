@@ -201,6 +201,19 @@ def _typed(c: Column, dtype) -> Column:
     return F.when(c.isNull() | value.isNotNull(), value).otherwise(_fail(name, c))
 
 
+def _split_records(lines: DataFrame, width: int) -> DataFrame:
+    """``file_path`` and ``cells``, the texts of up to ``width`` fields, of every record line."""
+    ddl = ", ".join(f"c{i} STRING" for i in range(max(width, 1)))
+    opts = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    return (
+        lines.filter(F.col("line_no") > 1)
+        .select("file_path", _text(F.col("line")).alias("text"))
+        .filter(F.col("text") != "")
+        .select("file_path", F.from_csv(F.col("text"), ddl, opts).alias("rec"))
+        .select("file_path", F.array(*[F.col(f"rec.c{i}") for i in range(max(width, 1))]).alias("cells"))
+    )
+
+
 def parse_records(
     lines: DataFrame,
     null_tokens: Sequence[str] = tuple(NULL_TOKENS),
@@ -221,16 +234,7 @@ def parse_records(
     heads = file_headers(lines).withColumn("header", F.transform("header", _unquote))
     width, names = _distinct_names(heads)
     extra = [n for n in names if n not in ACTIVITY_COLUMNS] if keep_extra else []
-    ddl = ", ".join(f"c{i} STRING" for i in range(max(width, 1)))
-    opts = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-    records = (
-        lines.filter(F.col("line_no") > 1)
-        .select("file_path", _text(F.col("line")).alias("text"))
-        .filter(F.col("text") != "")
-        .select("file_path", F.from_csv(F.col("text"), ddl, opts).alias("rec"))
-        .select("file_path", F.array(*[F.col(f"rec.c{i}") for i in range(max(width, 1))]).alias("cells"))
-    )
-    joined = records.join(heads, "file_path")
+    joined = _split_records(lines, width).join(heads, "file_path")
 
     def cell(name: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
@@ -241,6 +245,43 @@ def parse_records(
     return joined.select(*typed, *[cell(n).alias(own) for n, own in zip(extra, extra if exact_names else _column_names(extra))])
 
 
+#: Kinds of field text, as bits: the fields of a column together have the sum of their kinds.
+_WHOLE, _DECIMAL, _DATE, _OTHER = 1, 2, 4, 8
+
+
+def _kind(text: Column) -> Column:
+    """The kind of one field: a whole number of 64 bits, any other decimal number, a real day, or other text."""
+    whole = text.rlike(r"\A[+-]?[0-9]+\z") & text.try_cast("bigint").isNotNull()
+    decimal = text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
+    day = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & text.try_cast("date").isNotNull()
+    return F.when(text.isNull(), 0).when(whole, _WHOLE).when(decimal, _DECIMAL).when(day, _DATE).otherwise(_OTHER)
+
+
+def _narrowest_type(kinds: Column) -> Column:
+    """The narrowest type that holds all kinds, NULL if there are none."""
+    number = F.when(kinds == _WHOLE, "bigint").when(kinds.isin(_DECIMAL, _WHOLE | _DECIMAL), "double")
+    return F.when(kinds == 0, None).when(kinds == _DATE, "date").otherwise(F.coalesce(number, F.lit("string")))
+
+
+def column_types(lines: DataFrame, null_tokens: Sequence[str] = tuple(NULL_TOKENS)) -> DataFrame:
+    """The type of every column in each file of ``lines``, and whether it departs from that over all files.
+
+    Returns file_path, column_name (as the header has it), file_type, column_type and departs. Types are 'bigint', 'double',
+    'date' or 'string', whichever is the narrowest to hold all fields; NULL where every field is NULL. Each field only adds a
+    bit to its file's column, so Spark combines them before any data moves.
+    """
+    heads = file_headers(lines)
+    width, _ = _distinct_names(heads)
+    fields = _split_records(lines, width).select("file_path", F.posexplode("cells").alias("place", "text"))
+    kinds = fields.groupBy("file_path", "place").agg(F.bit_or(_kind(null_if_token(F.col("text"), null_tokens))).alias("kinds"))
+    named = heads.select("file_path", F.posexplode("header").alias("place", "column_name")).join(kinds, ["file_path", "place"], "left")
+    by_file = named.groupBy("file_path", "column_name").agg(F.bit_or(F.coalesce("kinds", F.lit(0))).alias("kinds"))
+    overall = by_file.groupBy("column_name").agg(_narrowest_type(F.bit_or("kinds")).alias("column_type"))
+    typed = by_file.withColumn("file_type", _narrowest_type(F.col("kinds"))).join(overall, "column_name")
+    departs = F.coalesce(F.col("file_type") != F.col("column_type"), F.lit(False))
+    return typed.select("file_path", "column_name", "file_type", "column_type", departs.alias("departs"))
+
+
 def read_csv_gz(
     spark: SparkSession,
     folder: str,
