@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from arenalytics.sources.tables import materialize
 
-#: Rows that every column set is first tried on. A repeat among them rules a set out; the others are tried on all rows.
-FIRST_ROWS = 20_000
+#: Rows that column sets are first tried on. A repeat among them rules a set out; what is left is tried on all rows.
+FIRST_ROWS = (500, 10_000)
 
 
 def minimal_keys(rows: DataFrame, most: int = 3) -> DataFrame:
@@ -21,26 +21,33 @@ def minimal_keys(rows: DataFrame, most: int = 3) -> DataFrame:
     Values are compared by two 64-bit hashes.
     """
     stored = materialize(rows)
-    some, keys = materialize(stored.limit(FIRST_ROWS)), []
+    parts, keys = [*(materialize(stored.limit(n)) for n in FIRST_ROWS), stored], []
     for size in range(1, most + 1):
         open_ = [s for s in combinations(rows.columns, size) if not any(set(k) <= set(s) for k in keys)]
-        for part in (some, stored):
+        for part in parts:
             open_ = _unrepeated(part, open_)
         keys += open_
     return rows.sparkSession.createDataFrame([(list(k), len(k)) for k in keys], "columns array<string>, n_columns int")
 
 
+def _chosen(hashes: str) -> Column:
+    """One hash of the column hashes at ``places``."""
+    return F.xxhash64(F.transform("places", lambda i: F.get(hashes, i)))
+
+
 def _unrepeated(rows: DataFrame, sets: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
     """Those of ``sets`` in which no two of ``rows`` agree."""
     if not sets:
         return []
 
-    def mark(number: int, columns: tuple[str, ...]) -> Column:
+    def hashes(seed: int) -> Column:
         # The plain hash passes over NULLs, so where they are is hashed too.
-        values = [*columns, *(F.col(c).isNull() for c in columns)]
-        return F.struct(F.lit(number).alias("set"), F.xxhash64(*values).alias("a"), F.xxhash64(F.lit("b"), *values).alias("b"))
+        return F.array(*(F.xxhash64(F.lit(seed), F.col(c), F.col(c).isNull()) for c in rows.columns))
 
-    marks = rows.select(F.inline(F.array(*(mark(i, s) for i, s in enumerate(sets)))))
+    numbered = [(i, [rows.columns.index(c) for c in s]) for i, s in enumerate(sets)]
+    tried = F.broadcast(rows.sparkSession.createDataFrame(numbered, "`set` int, places array<int>"))
+    both = rows.select(hashes(1).alias("one"), hashes(2).alias("two")).crossJoin(tried)
+    marks = both.select("set", *(_chosen(h).alias(name) for h, name in (("one", "a"), ("two", "b"))))
     repeated = marks.groupBy("set", "a", "b").count().filter("count > 1").select("set").distinct()
     gone = {r["set"] for r in repeated.collect()}
     return [s for i, s in enumerate(sets) if i not in gone]

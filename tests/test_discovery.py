@@ -10,7 +10,7 @@ from arenalytics.sources import drop_folder
 
 
 def test_keys_of_a_small_table(spark, monkeypatch):
-    monkeypatch.setattr(keys, "FIRST_ROWS", 2)
+    monkeypatch.setattr(keys, "FIRST_ROWS", (2, 3))
     nan = float("nan")
     rows = [(1, "a", None, 1.0), (1, "b", None, nan), (2, "a", "x", nan), (2, "b", "y", nan), (3, None, "y", 2.0), (3, "a", "y", 2.0)]
     names = ["p", "q", "r", "s"]
