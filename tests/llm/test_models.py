@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from arenalytics.llm import perplexity, queries, token_counts
+from arenalytics.llm import pair_model, queries, token_counts
 from arenalytics.llm.perplexity import quality_rules
 from arenalytics.llm.quality_model import quality_scores
 from arenalytics.llm.toxicity import build_automaton, toxicity_scores
@@ -50,8 +50,14 @@ def test_real_words_in_senseless_order_leave_the_band(spark):
     assert sum(r.kept for r in judged if r.doc_id < 900) >= 195 and not any(r.kept for r in judged if r.doc_id > 900)
 
 
-def brute_surprise(rows):
-    """Mean surprise per text of a smoothed model of word pairs, each pair judged without one occurrence of its own."""
+def brute_surprise(rows, rare=1 << 20):
+    """Mean surprise per text of a smoothed model of word pairs, each pair judged without one occurrence of its own.
+
+    Words that make up at most one in ``rare`` are one word, and share its probability evenly.
+    """
+    words = Counter(w for r in rows for w in r)
+    folded = {w for w, n in words.items() if n * rare <= words.total()}
+    rows = [["*" if w in folded else w for w in r] for r in rows]
     pairs = Counter(p for words in rows for p in zip(words, words[1:]))
     befores = Counter(b for _, b in pairs)
 
@@ -69,22 +75,24 @@ def brute_surprise(rows):
         before = befores[b] - (pairs[a, b] == 1)
         single = (before - low[min(before, 3)] + spared / len(befores)) / len(pairs)
         left = {p: n - (p == (a, b)) for p, n in pairs.items() if p[0] == a}
+        share = math.log(len(folded)) if b == "*" else 0
         if not (total := sum(left.values())):
-            return -math.log(single)
+            return share - math.log(single)
         own = left[a, b] - high[min(left[a, b], 3)]
-        return -math.log((own + sum(high[min(n, 3)] for n in left.values()) * single) / total)
+        return share - math.log((own + sum(high[min(n, 3)] for n in left.values()) * single) / total)
 
     return [sum(surprise(*p) for p in zip(w, w[1:])) / (len(w) - 1) if len(w) > 1 else None for w in rows]
 
 
-@pytest.mark.parametrize("frequent", [1, 1000])
-def test_perplexity_matches_brute_force(spark, monkeypatch, frequent):
-    monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+@pytest.mark.parametrize("word, frequent", [(1 << 20, 1), (1 << 20, 1000), (12, 100), (1, 100)])
+def test_perplexity_matches_brute_force(spark, monkeypatch, word, frequent):
+    monkeypatch.setattr(pair_model, "FREQUENT_WORD", word)
+    monkeypatch.setattr(pair_model, "FREQUENT_PAIR", frequent)
     rng = random.Random(6)
     rows = [[rng.choice("aabbbcdefghijklmnop") for _ in range(rng.randrange(12))] for _ in range(40)]
     docs = spark.createDataFrame([(i, " ".join(w), "x") for i, w in enumerate(rows)], "doc_id long, text string, lang string")
     got = {r.doc_id: r.perplexity for r in quality_rules(docs).collect()}
-    for i, expected in enumerate(brute_surprise(rows)):
+    for i, expected in enumerate(brute_surprise(rows, word)):
         assert got[i] == (None if expected is None else pytest.approx(math.exp(expected)))
 
 
