@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from arenalytics.functions import ranking
-from arenalytics.operators import clans
+from arenalytics.operators import clans, keys
 
 
 @pytest.mark.parametrize("mode", ["like", "literal"])
@@ -27,3 +27,19 @@ def test_equal_searches_share_their_matches(spark, monkeypatch, mode):
     found = sorted((r for r in rows if "Owl" in r[1]), key=lambda r: (-r[3].timestamp(), r[0]))
     assert sorted((r.request_id, r["rank"], r.id) for r in got) == [(i, n, r[0]) for i in range(60) for n, r in enumerate(found, 1)]
     assert max(stored) <= len(rows)
+
+
+def test_few_column_sets_are_tried_on_all_rows(spark, monkeypatch):
+    whole, unrepeated = [], keys._unrepeated
+
+    def counting(rows, sets, share=1):
+        if rows.count() == 40_000 and share == 1:
+            whole.extend(sets)
+        return unrepeated(rows, sets, share)
+
+    monkeypatch.setattr(keys, "_unrepeated", counting)
+    # Each value of a comes up twice, far apart, and c and d with it.
+    rows = spark.range(40_000).selectExpr("id % 20000 a", "id % 7 b", "id % 20000 % 11 c", "id % 20000 % 13 d", "id div 20000 e")
+    got = {tuple(r.columns) for r in keys.minimal_keys(rows.orderBy("e", "a"), most=2).collect()}
+    assert got == {("a", "b"), ("a", "e")}
+    assert {frozenset(s) for s in whole} == {frozenset(s) for s in got}
