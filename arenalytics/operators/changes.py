@@ -38,7 +38,8 @@ def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], day: s
     unequal = sums.filter(~F.col("old").eqNullSafe(F.col("new"))).select(F.col("day").alias("its day"), F.col("part").alias("its part"))
 
     def differing(rows: DataFrame, name: str) -> DataFrame:
-        kept = rows.join(unequal, (F.col(day) == F.col("its day")) & (_part(keys) == F.col("its part")), "left_semi")
+        # A row per day and part at most: few enough to send to every task, so that equal rows are never shuffled.
+        kept = rows.join(F.broadcast(unequal), (F.col(day) == F.col("its day")) & (_part(keys) == F.col("its part")), "left_semi")
         return kept.select(*keys, F.struct(*rows.columns).alias(name))
 
     both = differing(before, "before").join(differing(after, "after"), keys, "full")

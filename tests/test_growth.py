@@ -6,6 +6,7 @@ import pytest
 
 from arenalytics.functions import ranking
 from arenalytics.operators import clans, keys
+from arenalytics.operators.changes import row_changes
 
 
 @pytest.mark.parametrize("mode", ["like", "literal"])
@@ -43,3 +44,18 @@ def test_few_column_sets_are_tried_on_all_rows(spark, monkeypatch):
     got = {tuple(r.columns) for r in keys.minimal_keys(rows.orderBy("e", "a"), most=2).collect()}
     assert got == {("a", "b"), ("a", "e")}
     assert {frozenset(s) for s in whole} == {frozenset(s) for s in got}
+
+
+def test_equal_rows_are_not_shuffled(spark):
+    before = spark.range(1000).selectExpr("id", "date'2024-01-01' + cast(id % 5 as int) day", "id * 2 v")
+    after = before.withColumn("v", before["v"] + (before["id"] == 7).cast("long"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = row_changes(before, after, ["id", "day"], "day")
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        assert [(r.id, r.change, r.changed_columns) for r in changes.collect()] == [(7, "changed", ["v"])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
