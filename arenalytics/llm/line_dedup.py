@@ -1,10 +1,11 @@
 """Remove lines that repeat an earlier line, exactly or but for one letter.
 
 Equal lines count once from then on. Lines one letter apart are found by their deletion neighbourhood: each line emits
-variants that lack a word, as hashed keys. Where two lines share one, they differ in that word only, and the word emits
-itself and every variant that lacks a letter. Equal keys then mean that one letter makes the difference, so the earliest
-line of a key decides for all others, and pairs are never formed. Since one edited word leaves the first or the last half of
-a line as it was, only lines that share such a half with another line emit variants at all.
+variants that lack a short stretch, as hashed keys. Where two lines share one, they differ in that stretch only, and it
+emits itself and every variant that lacks a letter. Equal keys then mean that one letter makes the difference, so the
+earliest line of a key decides for all others, and pairs are never formed. Since one edited letter leaves the first or the
+last half of a line as it was, only lines that share such a half with another line emit variants at all, and only those that
+share a variant without a long stretch emit the ones without a short stretch.
 
 Everything runs in built-in Spark functions.
 """
@@ -19,27 +20,26 @@ from pyspark.sql.window import Window
 
 from arenalytics.sources.tables import materialize
 
-#: Characters that two lines must share beside the edited word. Equal lines count at any length.
+#: Characters that two lines must share beside the edited letter. Equal lines count at any length.
 LEAST_SHARED = 7
-#: Longest word that may differ by a letter. Longer ones are mostly addresses and keys, where every letter counts.
-LONGEST_WORD = 40
+#: Characters of the pieces that lines are cut into, first to find lines that may be near, then to compare those.
+PIECES = (16, 4)
 
 
 def remove_repeated_lines(docs: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
     """``docs`` with each ``text`` stripped of repeated lines, and the columns ``n_lines`` and ``n_removed``.
 
-    A line goes if an equal line comes earlier, or one in which a single word has one letter more, less or replaced.
-    Digits are no letters here: lines that differ in a number stay. Earlier means a smaller ``doc_id``, or a higher place in
-    the same text. Lines end at a line feed; words are what single spaces separate. Lines are judged on the input, not on
-    what is left. Blank lines stay. Lines that share fewer than ``least_shared`` characters beside the edited word, and
-    words of more than ``LONGEST_WORD`` characters, must be equal: in scripts without spaces, a line may be one word.
+    A line goes if an equal line comes earlier, or one that has one letter more, less or replaced. Digits and spaces are no
+    letters here: lines that differ in a number stay. Earlier means a smaller ``doc_id``, or a higher place in
+    the same text. Lines end at a line feed. They are judged on the input, not on what is left. Blank lines
+    stay. Lines that share fewer than ``least_shared`` characters beside the edited letter must be equal.
 
     A null text stays null and has no lines. Rows without a ``doc_id`` stay whole and take nothing from others.
     Rows that share a ``doc_id`` lose the same places. All other columns pass through.
     """
     lines = _lines(docs, least_shared)
     distinct = materialize(lines.groupBy("id").agg(F.min("at").alias("first"), F.first("ends").alias("ends")))
-    near = _near_lines(_texts(docs, materialize(_suspects(distinct))), least_shared)
+    near = _near_lines(materialize(_texts(docs, materialize(_suspects(distinct)))), least_shared)
     kept = distinct.join(near, "id", "left_anti").select("id", "first")
     repeated = lines.select("at", "id").join(kept, "id", "left")
     repeated = repeated.filter(F.col("first").isNull() | (F.col("at") > F.col("first")))
@@ -79,19 +79,17 @@ def _occurrences(text: str, byte: str) -> Column:
 def _lines(docs: DataFrame, least_shared: int) -> DataFrame:
     """Every line that isn't blank: where it stands, a hash as its ``id``, and hashes of its halves.
 
-    Of two lines that differ by one edited word, one half is equal; odd lengths are halved both ways, but for a
-    single word, which is whole. Lines too short to have neighbours have no halves.
+    Of two lines that differ by one letter, one half is equal. The longer one may have an even length, so such lines are
+    halved as if they lacked a letter too. Lines too short to have neighbours have no halves.
     """
     lines = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.withColumn("n", _occurrences("line", " ") + 1)
+    lines = lines.withColumn("n", F.length("line"))
 
     def halves(size: str) -> list[Column]:
-        first, last = (F.expr(f"substring_index(line, ' ', {sign} ({size}))") for sign in ("+", "-"))
-        return [F.xxhash64(F.lit("first"), first), F.xxhash64(F.lit("last"), last)]
+        return [F.expr(f"xxhash64('{side}', {side}(line, {size}))") for side in ("left", "right")]
 
-    even, odd = F.array(*halves("n div 2")), F.array(*halves("n div 2 + 1"))
-    ends = F.when(F.length("line") < least_shared, F.array().cast("array<long>")).when(F.col("n") == 1, odd)
-    ends = ends.when(F.col("n") % 2 == 0, even).otherwise(F.concat(even, odd))
+    even, odd = F.array(*halves("n div 2"), *halves("n div 2 - 1")), F.array(*halves("n div 2"))
+    ends = F.when(F.col("n") < least_shared, F.array().cast("array<long>")).when(F.col("n") % 2 == 0, even).otherwise(odd)
     at = F.struct("doc_id", "place").alias("at")
     return lines.filter(F.col("line").rlike(r"\S")).select(at, F.xxhash64("line").alias("id"), ends.alias("ends"))
 
@@ -115,17 +113,18 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _near_lines(lines: DataFrame, least_shared: int) -> DataFrame:
     """``id`` of each line (id, first, line) that an earlier one is a letter away from."""
-    variants = _variants(lines, least_shared)
-    shared = variants.groupBy("key", "gap").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    words = variants.join(shared.select("key", "gap"), ["key", "gap"], "left_semi")
-    # The word itself, and by place the word that lacks the letter there: for a letter replaced, and for one added.
-    place = F.sequence(F.lit(1), F.length("word"))
-    letters = F.filter(place, lambda i: ~F.substr("word", i, F.lit(1)).rlike("[0-9]"))
-    lacking = lambda i: F.concat(F.substr("word", F.lit(1), i - 1), F.substr("word", i + 1))
-    replaced = F.transform(letters, lambda i: F.struct(F.lit("replaced").alias("kind"), F.xxhash64("key", "gap", i, lacking(i)).alias("spot")))
-    longer = F.transform(letters, lambda i: F.struct(F.lit("longer").alias("kind"), F.xxhash64("key", "gap", lacking(i)).alias("spot")))
-    whole = F.array(F.struct(F.lit("whole").alias("kind"), F.xxhash64("key", "gap", "word").alias("spot")))
-    spots = materialize(words.select("id", "first", F.inline(F.concat(whole, longer, replaced))))
+    for width in PIECES[:-1]:
+        near = _sharing(_variants(lines, width).select("id", "key")).select("id").distinct()
+        lines = materialize(lines.join(near, "id", "left_semi"))
+    gaps = _sharing(_variants(lines, PIECES[-1]))
+    # The gap itself, and by place the gap that lacks the letter there: for a letter replaced, and for one added.
+    place = F.when((F.col("gap") != "") & (F.col("size") > least_shared), F.sequence(F.lit(1), F.length("gap")))
+    letters = F.filter(F.coalesce(place, F.array().cast("array<int>")), lambda i: ~F.substr("gap", i, F.lit(1)).rlike("[0-9 ]"))
+    lacking = lambda i: F.concat(F.substr("gap", F.lit(1), i - 1), F.substr("gap", i + 1))
+    replaced = F.transform(letters, lambda i: F.struct(F.lit("replaced").alias("kind"), F.xxhash64("key", i, lacking(i)).alias("spot")))
+    longer = F.transform(letters, lambda i: F.struct(F.lit("longer").alias("kind"), F.xxhash64("key", lacking(i)).alias("spot")))
+    whole = F.array(F.struct(F.lit("whole").alias("kind"), F.xxhash64("key", "gap").alias("spot")))
+    spots = materialize(gaps.select("id", "first", F.inline(F.concat(whole, longer, replaced))))
     earliest = spots.groupBy("spot").agg(
         F.min("id").alias("least"),
         F.max("id").alias("most"),
@@ -139,15 +138,36 @@ def _near_lines(lines: DataFrame, least_shared: int) -> DataFrame:
     return checked.filter(F.levenshtein("line", "other line", 1) == 1).select("id")
 
 
-def _variants(lines: DataFrame, least_shared: int) -> DataFrame:
-    """Each line without each of its words: ``gap`` is the place of the missing ``word``, ``key`` stands for the rest.
+def _sharing(variants: DataFrame) -> DataFrame:
+    """Those of ``variants`` (id, key) whose key comes from several lines."""
+    shared = variants.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
+    return variants.join(shared.select("key"), "key", "left_semi")
 
-    A key combines the hashes of words with their places, so one total per line gives the key of every variant.
+
+def _variants(lines: DataFrame, width: int) -> DataFrame:
+    """Each line without each of its stretches: the missing ``gap``, and a ``key`` that stands for the rest.
+
+    The rest is ``n`` pieces of ``width`` characters, some counted from the front and the others from the back, so a gap
+    has up to twice that many. Wherever a letter is edited, both lines have a gap there with the same pieces around it.
+    A key combines the hashes of pieces with their places, so running totals give the key of every variant.
     """
-    lines = lines.withColumn("size", F.length("line")).filter(F.col("size") >= least_shared)
-    words = lines.select("id", "first", "size", F.posexplode(F.split("line", " ")).alias("gap", "word"))
-    here = F.xxhash64("word", "gap")
-    key = F.bit_xor(here).over(Window.partitionBy("id")).bitwiseXOR(here)
-    n = F.count(F.lit(1)).over(Window.partitionBy("id"))
-    lacking = words.withColumn("key", F.xxhash64(key, n)).filter(F.length("word") <= LONGEST_WORD)
-    return lacking.filter(F.col("size") - F.length("word") - 1 >= least_shared).select("id", "first", "gap", "key", "word")
+    def pieces(line: Column) -> Column:
+        return F.regexp_extract_all(line, F.lit(f"(?s).{{1,{width}}}"), F.lit(0))
+
+    cut = lines.select("id", "first", F.length("line").alias("size"), pieces(F.col("line")).alias("front"), pieces(F.reverse("line")).alias("back"))
+    most = [F.expr(f"cast((size - {shorter}) div {width} as int)") for shorter in (0, 1)]
+    cut = cut.withColumn("n", F.explode(F.array_distinct(F.array(*most, *(n - 1 for n in most))))).filter("n >= 0")
+    n, size = F.col("n"), F.col("size")
+
+    def variant(i: Column) -> Column:
+        front = F.when(i < n, F.xxhash64(F.lit("front"), i, F.get("front", i)))
+        back = F.when(i < n, F.xxhash64(F.lit("back"), n - 1 - i, F.get("back", n - 1 - i)))
+        gap = F.left(F.array_join(F.slice("front", i + 1, F.lit(3)), ""), size - n * width)
+        return F.struct(i.alias("place"), front.alias("front"), back.alias("back"), gap.alias("gap"))
+
+    each = cut.select("id", "first", "size", "n", F.inline(F.transform(F.sequence(F.lit(0), n), variant)))
+    line = Window.partitionBy("id", "n")
+    ahead = line.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    changed = F.coalesce(F.bit_xor(F.col("front").bitwiseXOR(F.col("back"))).over(ahead), F.lit(0))
+    key = F.xxhash64(changed.bitwiseXOR(F.coalesce(F.bit_xor("back").over(line), F.lit(0))), n)
+    return each.select("id", "first", "size", key.alias("key"), "gap")

@@ -2,27 +2,25 @@
 
 import random
 
-from arenalytics.llm.line_dedup import LEAST_SHARED, LONGEST_WORD, remove_repeated_lines
+from arenalytics.llm.line_dedup import LEAST_SHARED, remove_repeated_lines
 
-DIGITS = "0123456789"
+NO_LETTERS = "0123456789 "
 
 
 def near(a, b, least_shared):
-    """One letter replaced, added or missing in one word, and enough characters beside it."""
-    if len(a) != len(b) or sum(x != y for x, y in zip(a, b)) != 1:
+    """One letter replaced, added or missing, and enough characters beside it."""
+    a, b = sorted((a, b), key=len)
+    if len(b) - 1 < least_shared or len(b) - len(a) > 1:
         return False
-    (x, y), = ((x, y) for x, y in zip(a, b) if x != y)
-    if min(len(" ".join(line)) - len(w) - 1 for line, w in ((a, x), (b, y))) < least_shared or max(len(x), len(y)) > LONGEST_WORD:
-        return False
-    if len(x) == len(y):
-        return sum(c != d and c not in DIGITS and d not in DIGITS for c, d in zip(x, y)) == sum(c != d for c, d in zip(x, y)) == 1
-    x, y = sorted((x, y), key=len)
-    return any(y[i] not in DIGITS and y[:i] + y[i + 1 :] == x for i in range(len(y)))
+    at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    if len(a) == len(b):
+        return a != b and a[at + 1 :] == b[at + 1 :] and a[at] not in NO_LETTERS and b[at] not in NO_LETTERS
+    return a[at:] == b[at + 1 :] and b[at] not in NO_LETTERS
 
 
 def brute(rows, least_shared):
     lines = [
-        ((i, n), line.split(" "))
+        ((i, n), line)
         for i, text in rows
         for n, line in enumerate((text or "").split("\n"))
         if i is not None and text is not None and line.strip()
@@ -83,3 +81,12 @@ def test_short_lines_and_scripts_without_spaces(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
     assert got == {1: rows[0][1], 2: "\r\n\n本店每天早上九点开门欢迎光临", 3: "\r\nHone\nAll rights reserved. 2020"}
+
+
+def test_long_words_and_lines_of_one_word(spark):
+    address = "https://example.org/" + "articles/about/the/old/harbour/" * 40  # made up for the test
+    lines = [f"See {address}x", "本店每天早上九点开门欢迎光临", "Subscribe", "a" * 3000]
+    edited = [f"See {address}y", "本店每天早上八点开门欢迎光临", "Subscribed", "a" * 1500 + "b" + "a" * 1500]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*edited, "Subscriber 2"]))], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert got == {1: "\n".join(lines), 2: "Subscriber 2"}
