@@ -116,14 +116,23 @@ def _score(texts: DataFrame) -> DataFrame:
     buckets = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     model = texts.sparkSession.sparkContext.broadcast(pm.learn(texts, buckets))
 
+    def rare_pairs(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, bytes]:
+        """The row and number of each pair that isn't frequent, and the keys of the texts, read in small slices."""
+        rows, found, keys = [], [], []
+        for at, to in wa.slices(texts["text"]):
+            words = wa.split_words(texts["text"], at, to, lower=True)
+            row, pairs = pm.pairs_of(words, model.value.words)
+            away = ~pm.frequent_counts(model.value, pairs)[0]
+            rows.append(row[away] + at)
+            found.append(pairs[away])
+            keys.append(_keys(texts["doc_id"].slice(at, to - at), words))
+        return np.concatenate(rows), np.concatenate(found), np.concatenate(keys).tobytes()
+
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, sent = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at, to in wa.slices(batch["text"], SENT_BYTES):
-                words = wa.split_words(batch["text"], at, to, lower=True)
-                row, pairs = pm.pairs_of(words, model.value.words)
-                away = ~pm.frequent_counts(model.value, pairs)[0]
-                row, pairs, keys = row[away], pairs[away], _keys(batch["doc_id"].slice(at, to - at), words).tobytes()
+                row, pairs, keys = rare_pairs(batch.slice(at, to - at))
                 # Should a lost block be made anew from texts in another order, it has another number.
                 block, sent = zlib.crc32(keys, sent) | task << 32, sent + 1
                 bucket = pm.bucket_of(pairs, buckets)
