@@ -227,7 +227,18 @@ def surprise(model: Model, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
     total = model.total[first]
     backed = (model.off[first] - off + off_others) * single
     chance = np.where(total > 1, (others - off_others + backed) / np.maximum(total - 1, 1), single)
-    return -np.log(chance) + np.where(last == len(model.words.hashes), np.log(max(model.words.n_rare, 1)), 0.0)
+    return -np.log(chance) + _rare_share(model, last)
+
+
+def single_surprise(model: Model, pairs: np.ndarray) -> np.ndarray:
+    """Minus the log probability of each pair's last word whatever comes before it. Copies of a text don't change it."""
+    last = pairs & (1 << _BITS) - 1
+    return -np.log(single_chance(model, last, False)) + _rare_share(model, last)
+
+
+def _rare_share(model: Model, last: np.ndarray) -> np.ndarray:
+    """What a rare word is charged for sharing its number with others."""
+    return np.where(last == len(model.words.hashes), np.log(max(model.words.n_rare, 1)), 0.0)
 
 
 def frequent_counts(model: Model, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

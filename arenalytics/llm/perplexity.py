@@ -20,7 +20,7 @@ from arenalytics.llm.text_stats import text_stats
 from arenalytics.sources.tables import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-#: Widest band above a language's median, in spreads of its texts, and the least spread that counts.
+#: Widest band on each side of a language's median, in spreads of its texts, and the least spread that counts.
 BAND, LEAST_SPREAD = 6.0, 0.01
 #: Words at which chance still makes up half of a text's squared distance from the median.
 SETTLING_WORDS = 400
@@ -35,10 +35,11 @@ def quality_rules(docs: DataFrame, band: float = BAND) -> DataFrame:
 
     Returns ``doc_id``, the counts of ``COUNTS``, ``base_failed`` (under 50 words, or over half of the words in
     repeated 3-word runs), ``perplexity`` per word, and ``kept``: false if the base rules fail or if the
-    perplexity lies above its language's band. The band reaches ``band`` spreads over the median (median distance of
-    the texts above it, of the logarithm), measured on all texts that pass the base rules. Short texts stray further
-    by chance, so their distance counts for less (``SETTLING_WORDS``). There is no lower bound: texts that others
-    repeat are easy to foretell, and to drop them here would leave none of the copies.
+    perplexity lies outside its language's band. The band reaches ``band`` spreads from the median (median distance of
+    the texts on that side, of the logarithm), measured on all texts that pass the base rules. Short texts stray further
+    by chance, so their distance counts for less (``SETTLING_WORDS``). Texts that others repeat are easy to foretell, and
+    to drop them for that would leave none of the copies. So the lower side judges each word by how many different words
+    it follows in the corpus, to which copies add nothing.
 
     A null text is empty; a text of fewer than two words has no perplexity and fails the base rules. A null ``lang`` is a
     language of its own. Repeated rows each get their row. Other columns are ignored.
@@ -51,19 +52,25 @@ def quality_rules(docs: DataFrame, band: float = BAND) -> DataFrame:
     scored = materialize(_score(texts)).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )
-    passed = scored.filter(~F.col("base_failed")).select("lang", "surprise", "n_words")
-    distance = (F.col("surprise") - F.col("median")) * F.sqrt(F.col("n_words") / (F.col("n_words") + SETTLING_WORDS))
-    middle = passed.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 1000).alias("median"))
-    away = _join_by_language(passed, middle, "inner").filter("surprise >= median").select("lang", "median", distance.alias("away"))
+    passed = scored.filter(~F.col("base_failed")).select("lang", "surprise", "common", "n_words")
+    settled = F.sqrt(F.col("n_words") / (F.col("n_words") + SETTLING_WORDS))
+    above, below = (F.col("surprise") - F.col("median")) * settled, (F.col("usual") - F.col("common")) * settled
+    middle = passed.groupBy("lang").agg(
+        F.percentile_approx("surprise", 0.5, 1000).alias("median"), F.percentile_approx("common", 0.5, 1000).alias("usual")
+    )
+    away = _join_by_language(passed, middle, "inner").select(
+        "lang", "median", "usual", F.when(above >= 0, above).alias("above"), F.when(below >= 0, below).alias("below")
+    )
     bands = away.groupBy("lang").agg(
-        F.first("median").alias("median"),
-        (band * F.greatest(F.percentile_approx("away", 0.5, 1000), F.lit(LEAST_SPREAD))).alias("width"),
+        *(F.first(c).alias(c) for c in ("median", "usual")),
+        *((band * F.greatest(F.percentile_approx(side, 0.5, 1000), F.lit(LEAST_SPREAD))).alias(f"most {side}") for side in ("above", "below")),
     )
+    inside = (above <= F.col("most above")) & (below <= F.col("most below"))
     return _join_by_language(scored, bands, "left").select(
         "doc_id",
         *COUNTS,
         "base_failed",
-        (~F.col("base_failed") & F.coalesce(distance <= F.col("width"), F.lit(False))).alias("kept"),
+        (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
         F.exp("surprise").alias("perplexity"),
     )
 
@@ -110,6 +117,8 @@ def _add_up(table: pa.Table) -> pa.Table:
 def _score(texts: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, the counts of ``COUNTS`` and the mean ``surprise`` of each text's pairs of words.
 
+    ``common`` is the mean surprise of the pairs' last words alone, whatever comes before them.
+
     Each task judges its texts by what it knows of words and frequent pairs. The other pairs go to their buckets, which
     answer with one correction per text for those that came up before.
     """
@@ -178,17 +187,18 @@ def _score(texts: DataFrame) -> DataFrame:
                         *(pa.array(stats[c], pa.int64()) for c in COUNTS),
                         pa.array(_keys(ids, words)),
                         pa.array(np.bincount(row, pm.surprise(model.value, pairs, n), to - at).astype(np.float64)),
+                        pa.array(np.bincount(row, pm.single_surprise(model.value, pairs), to - at).astype(np.float64)),
                         pa.array(np.bincount(row, minlength=to - at)),
                     ],
-                    names=["doc_id", "lang", *COUNTS, "key", "known", "n_pairs"],
+                    names=["doc_id", "lang", *COUNTS, "key", "known", "alone", "n_pairs"],
                 )
 
     columns = ", ".join(f"{c} long" for c in COUNTS)
-    counted = texts.mapInArrow(count, f"doc_id long, lang string, {columns}, key long, known double, n_pairs long")
+    counted = texts.mapInArrow(count, f"doc_id long, lang string, {columns}, key long, known double, alone double, n_pairs long")
     sent = texts.select("doc_id", "text").mapInArrow(rare, "bucket int, block long, cell binary, pairs binary")
     answers = sent.groupBy("bucket").applyInArrow(correct, "block long, keys binary, more binary")
     # Repeated rows share a key, and have the same correction.
     more = answers.groupBy("block").applyInArrow(_add_up, "key long, more long").groupBy("key").agg(F.max("more").alias("more"))
     total = F.col("known") + F.coalesce("more", F.lit(0)) / UNIT
-    mean = F.when(F.col("n_pairs") > 0, total / F.col("n_pairs"))
-    return counted.join(more, "key", "left").select("doc_id", "lang", *COUNTS, mean.alias("surprise"))
+    surprise, common = (F.when(F.col("n_pairs") > 0, c / F.col("n_pairs")) for c in (total, F.col("alone")))
+    return counted.join(more, "key", "left").select("doc_id", "lang", *COUNTS, surprise.alias("surprise"), common.alias("common"))
