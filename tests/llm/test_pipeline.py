@@ -79,3 +79,10 @@ def test_empty_corpus(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_lines_with_a_long_word_edited_are_stripped(spark):
+    word = "harbour-" * 8
+    docs = spark.createDataFrame([(1, f"to {word}a", 0), (2, f"to {word}b\nmore", 0)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.strip_repeated_lines(spark, docs, "").collect()}
+    assert got == {1: (f"to {word}a", 68), 2: ("more", 4)}
