@@ -24,6 +24,8 @@ from arenalytics.sources.tables import materialize
 LEAST_SHARED = 7
 #: Characters of the pieces that lines are cut into, first to find lines that may be near, then to compare those.
 PIECES = (16, 4)
+#: Most rows, of 64 bits each, of the table that tells wanted lines from others.
+BIT_SLOTS = 1 << 19
 
 
 def remove_repeated_lines(docs: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
@@ -102,13 +104,20 @@ def _suspects(distinct: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` lines (id, first) with their text, from where each first stands."""
-    places = wanted.groupBy(F.col("first.doc_id").alias("its id")).agg(F.collect_list(F.struct("id", "first")).alias("wanted"))
-    held = docs.select("doc_id", "text").join(places, docs["doc_id"] == places["its id"])
-    found = _let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
-        w["id"].alias("id"), w["first"].alias("first"), F.get(lines, w["first"]["place"]).alias("line"))))
-    held = held.select(F.inline(found)).filter(F.xxhash64("line") == F.col("id"))
-    return held.groupBy("id").agg(F.first("first").alias("first"), F.first("line").alias("line"))
+    """``wanted`` lines (id, first) with their text, from where each first stands.
+
+    Few lines are wanted, so texts aren't shuffled for them: each task gets a table of bits, of bounded size, that rules out
+    nearly all others. The join drops the rest.
+    """
+    def marked(lines: DataFrame) -> DataFrame:
+        spot = F.xxhash64("id", "first")
+        return lines.withColumns({"slot": F.pmod(spot, F.lit(BIT_SLOTS)), "bit": F.shiftrightunsigned(spot, 58).cast("int")})
+
+    bits = marked(wanted).groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    lines = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = marked(lines.select(F.xxhash64("line").alias("id"), F.struct("doc_id", "place").alias("first"), "line"))
+    likely = lines.join(F.broadcast(bits), "slot").filter(F.getbit("bits", F.col("bit")) == 1).select("id", "first", "line")
+    return likely.join(wanted, ["id", "first"]).dropDuplicates(["id"])
 
 
 def _near_lines(lines: DataFrame, least_shared: int) -> DataFrame:

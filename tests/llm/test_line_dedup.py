@@ -2,7 +2,7 @@
 
 import random
 
-from arenalytics.llm.line_dedup import LEAST_SHARED, remove_repeated_lines
+from arenalytics.llm.line_dedup import LEAST_SHARED, _texts, remove_repeated_lines
 
 NO_LETTERS = "0123456789 "
 
@@ -90,3 +90,33 @@ def test_long_words_and_lines_of_one_word(spark):
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*edited, "Subscriber 2"]))], "doc_id long, text string")
     got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
     assert got == {1: "\n".join(lines), 2: "Subscriber 2"}
+
+
+def test_texts_are_not_shuffled_for_a_few_lines(spark):
+    docs = spark.createDataFrame([(i, f"first {i}\nsecond {i}") for i in range(300)], "doc_id long, text string")
+    wanted = docs.filter("doc_id % 100 = 7").selectExpr("xxhash64(concat('second ', doc_id)) id", "struct(doc_id, 1 as place) first")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _texts(docs, wanted)
+        got = sorted((r["first"].doc_id, r["first"].place, r.line) for r in found.collect())
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == [(i, 1, f"second {i}") for i in (7, 107, 207)]
+    assert "hashpartitioning(doc_id" not in plan
+
+
+def test_an_edit_at_any_place_is_found(spark):
+    rng = random.Random(5)
+    lines, edited = [], []
+    for size in [8, 9, 15, 16, 17, 31, 32, 33, 47, 48, 49, 64]:
+        for place in range(size):
+            for new in ("", "é", "zé"):  # one letter less, another one, and one more
+                line = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(size))
+                edit = line[:place] + (new and new[:-1].replace("z", line[place]) + "é") + line[place + 1 :]
+                lines.append(line)
+                edited.append(edit)
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*edited, "another line"]))], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
+    assert got == {1: ("\n".join(lines), 0), 2: ("another line", len(lines))}
