@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from arenalytics.functions import ranking
 from arenalytics.operators import clans, keys
@@ -30,6 +31,30 @@ def test_equal_searches_share_their_matches(spark, monkeypatch, mode):
     assert max(stored) <= len(rows)
 
 
+@pytest.mark.parametrize("limit", ["-1", "10MB"])
+def test_matches_are_spelled_out_where_their_clans_are(spark, monkeypatch, limit):
+    monkeypatch.setattr(clans, "REQUESTS_TOGETHER", 7)
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"id {i:03}", "Night Owls" if i % 3 else "Snow Owls", "EU", start + dt.timedelta(days=i // 5)) for i in range(640)]
+    registry = spark.createDataFrame(rows, "id string, name string, region string, created_at timestamp")
+    asked = [(i, ["owl", "night", "snow o", "wolf"][i % 4]) for i in range(40)] + [(None, "owls"), (0, "owl")]
+    terms = spark.createDataFrame(asked, "request_id long, arg string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        got = clans.search_clans(terms, registry, "literal").withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    newest = sorted(rows, key=lambda r: (-r[3].timestamp(), r[0]))
+    expected = [(n, rank, r[0]) for n, term in asked for rank, r in enumerate((r for r in newest if term in r[1].lower()), 1)]
+    assert sorted(((r.request_id, r["rank"], r.id) for r in got), key=str) == sorted(expected, key=str)
+    parts = {}
+    for r in got:
+        parts.setdefault(r.part, set()).add(r.id)
+    assert max(map(len, parts.values())) == len(rows) / clans.RANK_BLOCKS
+    assert sum(map(len, parts.values())) == len(rows)
+
+
 def test_few_column_sets_are_tried_on_all_rows(spark, monkeypatch):
     whole, unrepeated = [], keys._unrepeated
 
